@@ -36,3 +36,23 @@ def cohort_dimension(dimension: str) -> str:
         + sql_text("operators/cohort_claims.sql")
         + f"\n) WHERE dimension = '{dimension}'"
     )
+
+
+# Relations that member reference queries may read, in dependency order.
+_MEMBER_RELATIONS = (
+    "latest_periods",
+    "latest_lines",
+    "latest_period_diagnoses",
+    "member_cost",
+    "cost_quantiles",
+    "chronic_dictionary_long",
+    "chronic_disease_count",
+    "trigger_lookup_described",
+    "code_prefix_match",
+)
+
+
+def member_query(name: str) -> str:
+    """Reference SQL of a member query, with the shared member relations defined before it."""
+    relations = {r: sql_text(f"operators/member_sql/{r}.sql") for r in _MEMBER_RELATIONS if r != name}
+    return with_relations(sql_text(f"operators/member_sql/{name}.sql"), **relations)
