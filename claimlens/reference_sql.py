@@ -56,3 +56,11 @@ def member_query(name: str) -> str:
     """Reference SQL of a member query, with the shared member relations defined before it."""
     relations = {r: sql_text(f"operators/member_sql/{r}.sql") for r in _MEMBER_RELATIONS if r != name}
     return with_relations(sql_text(f"operators/member_sql/{name}.sql"), **relations)
+
+
+def feed_query(name: str) -> str:
+    """Reference SQL of a feed query, with the member spine and care-gap records defined before it."""
+    relations = {"member_spine": sql_text("operators/member_sql/member_spine.sql")}
+    if name != "caregap_details":
+        relations["caregap_details"] = sql_text("operators/feed_sql/caregap_details.sql")
+    return with_relations(sql_text(f"operators/feed_sql/{name}.sql"), **relations)
