@@ -88,7 +88,8 @@ def with_trends(current: DataFrame, history: DataFrame, reference_date) -> DataF
         .agg(F.max("reference_date").alias("previous_reference_date"))
     )
     positions = (
-        history.join(previous, keys)
+        history.select(*keys, "reference_date", "cohort_name", "rank")
+        .join(previous, keys)
         .where(F.col("reference_date") == F.col("previous_reference_date"))
         .groupBy(*keys, "cohort_name")
         .agg(F.max("rank").alias("previous_rank"))
