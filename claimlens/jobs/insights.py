@@ -102,7 +102,11 @@ def cohort_claims(spark, base_dir, output: str | None = None):
     """
     output = output or job_folder(spark, "cohort_claims")
     claims = C.cohort_claims(Tables(spark, base_dir))
-    claims.write.mode("overwrite").partitionBy("eg_nid", "dimension").parquet(output)
+    # Rebalance lets adaptive execution size the files of each (tenant, dimension)
+    # folder and split the folder of a tenant that holds a large share of claims.
+    claims.hint("rebalance", "eg_nid", "dimension").write.mode("overwrite").partitionBy("eg_nid", "dimension").parquet(
+        output
+    )
     return spark.read.schema(COHORT_CLAIMS).parquet(output).select(*COHORT_CLAIMS.fieldNames())
 
 
