@@ -15,7 +15,8 @@ types differ.  Instead:
    then union the groups by name.
 4. A file whose footer fails, whose columns cannot be cast at all, or with a
    value that does not convert, is left out and listed in the rejects table;
-   no row of a good file is lost.
+   no row of a good file is lost.  Zero-length files hold no rows and are
+   skipped by the listing itself.
 """
 
 from __future__ import annotations
