@@ -64,3 +64,12 @@ def feed_query(name: str) -> str:
     if name != "caregap_details":
         relations["caregap_details"] = sql_text("operators/feed_sql/caregap_details.sql")
     return with_relations(sql_text(f"operators/feed_sql/{name}.sql"), **relations)
+
+
+def report_query(name: str) -> str:
+    """Reference SQL of a report plan, over the cohort claims ranked under every preset."""
+    return with_relations(
+        sql_text(f"plans/sql/{name}.sql"),
+        cohort_claims=sql_text("operators/cohort_claims.sql"),
+        ranked_presets=sql_text("plans/sql/ranked_presets.sql"),
+    )
