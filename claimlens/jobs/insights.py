@@ -141,6 +141,11 @@ def emerging_quarterly(
     return spend.ranked(_claims(spark, base_dir), "emerging_quarterly", reference_date, k, include_infinity)
 
 
+def cohort_monthly_series(spark, base_dir):
+    """Per tenant, dimension, cohort and month: exact spend and claim rows of the cohort claims."""
+    return spend.monthly_series(_claims(spark, base_dir))
+
+
 def history_gate(spark, base_dir, reference_date=DEFAULT_REFERENCE_DATE):
     """Whether each tenant's and dimension's claims reach back two years before R."""
     return spend.history_gate(_claims(spark, base_dir), reference_date)

@@ -257,3 +257,19 @@ def history_gate(claims: DataFrame, reference_date) -> DataFrame:
     """Per tenant and dimension: earliest claim date and whether it is on or before R - 730 days."""
     sums = window_sums(claims, [reference_date], [])
     return history_gate_of(sums).select(*KEYS, "earliest_claim_date", "passes")
+
+
+def monthly_series(claims: DataFrame) -> DataFrame:
+    """Per tenant, dimension, cohort and calendar month: exact spend and claim rows.
+
+    The series behind every spend window, for charting how a cohort moved
+    between report runs.  Rows without a claim date are left out.
+    """
+    return (
+        claims.where(F.col("claim_date").isNotNull())
+        .groupBy(*KEYS, "cohort_name", F.trunc("claim_date", "month").alias("month"))
+        .agg(
+            F.coalesce(F.sum("claim_amount"), F.lit(0).cast("decimal(28,4)")).cast("decimal(28,4)").alias("spend"),
+            F.count(F.lit(1)).alias("claim_rows"),
+        )
+    )
