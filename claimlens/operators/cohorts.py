@@ -159,8 +159,13 @@ def line_cohorts(
     medical_procedure: DataFrame | None,
     medical_cost: DataFrame,
     dimensions: Iterable[str] = LINE_DIMENSIONS,
+    costs: DataFrame | None = None,
 ) -> DataFrame:
-    """Diagnosis and procedure cohorts: distinct labelled lines joined to LC on claim_line_id."""
+    """Diagnosis and procedure cohorts: distinct labelled lines joined to LC on claim_line_id.
+
+    ``costs`` is LC when the caller already has it partitioned by line (see
+    :func:`cost_lines`); otherwise it is computed from ``medical_cost``.
+    """
     dims = _wanted(dimensions, LINE_DIMENSIONS)
     parts = []
     if medical_diagnosis is not None and any(d in DIAGNOSIS_DIMENSIONS for d in dims):
@@ -171,7 +176,8 @@ def line_cohorts(
     for p in parts[1:]:
         labels = labels.unionByName(p)
     labels = labels.repartition("claim_line_id").distinct()
-    return labels.join(line_costs(medical_cost), "claim_line_id").select(
+    costs = line_costs(medical_cost) if costs is None else costs
+    return labels.join(costs, "claim_line_id").select(
         "eg_nid",
         "dimension",
         _cohort_name(),
@@ -180,36 +186,85 @@ def line_cohorts(
     )
 
 
-def member_cohorts(medical_cost: DataFrame, dimensions: Iterable[str] = MEMBER_DIMENSIONS) -> DataFrame:
-    """Facility, age, gender and relationship cohorts, straight from the cost lines (no join).
+# The pseudo-dimension that carries a line's cost through the shared line shuffle.
+COST_ROW = "_line_cost"
 
-    The age cohort is de-duplicated on the birth date and bracketed after,
-    so two birth dates in one bracket stay two rows.
+_ROW = "struct<dimension:string,label:string,claim_status:string,claim_date:date>"
+
+
+def cost_lines(medical_cost: DataFrame, dimensions: Iterable[str] = MEMBER_DIMENSIONS) -> DataFrame:
+    """Cost lines shuffled once by claim_line_id, carrying the LC rows and the member-dimension labels.
+
+    Each line yields one cost row (dimension ``COST_ROW``, no status test,
+    status and date left NULL so that its distinct is exactly LC's) and one
+    row per requested member dimension when its status is kept.  A single
+    ``distinct`` over the result serves both LC and the member cohorts, so
+    the largest table crosses the network once for both.
     """
     dims = _wanted(dimensions, MEMBER_DIMENSIONS)
-    pairs = []
+    kept = status_kept(F.col("claim_status"))
+    status, start = F.col("claim_status"), F.col("service_period_start_date")
+
+    def row(dimension: str, label: Column, keep: Column) -> Column:
+        entry = F.struct(
+            F.lit(dimension).alias("dimension"),
+            label.cast("string").alias("label"),
+            status.alias("claim_status"),
+            start.alias("claim_date"),
+        )
+        return F.when(keep, F.array(entry)).otherwise(F.array().cast(f"array<{_ROW}>"))
+
+    rows = [
+        F.array(
+            F.struct(
+                F.lit(COST_ROW).alias("dimension"),
+                F.lit(None).cast("string").alias("label"),
+                F.lit(None).cast("string").alias("claim_status"),
+                F.lit(None).cast("date").alias("claim_date"),
+            )
+        )
+    ]
     if "facility" in dims:
-        pairs.append(_one("facility", F.col("pos_desc")))
+        rows.append(row("facility", F.col("pos_desc"), kept))
     if "age" in dims:
-        dob = F.col("date_of_birth")
-        pairs.append(_one("age", dob, dob.isNotNull()))
+        rows.append(row("age", F.col("date_of_birth"), kept & F.col("date_of_birth").isNotNull()))
     if "gender" in dims:
-        pairs.append(_one("gender", F.col("gender_source_value")))
+        rows.append(row("gender", F.col("gender_source_value"), kept))
     if "relationship" in dims:
-        pairs.append(_one("relationship", F.col("relationship_desc")))
-    labelled = (
-        medical_cost.where(status_kept(F.col("claim_status")))
-        .select(
-            "claim_line_id",
-            "eg_nid",
-            "benifit_amount",
-            "claim_status",
-            F.col("service_period_start_date").alias("claim_date"),
-            _labels(pairs).alias("pair"),
-        )
-        .select("claim_line_id", "eg_nid", "benifit_amount", "claim_status", "claim_date", "pair.dimension", "pair.label")
+        rows.append(row("relationship", F.col("relationship_desc"), kept))
+    # claim_line_id is never NULL in the cost lines; saying so here keeps this
+    # subtree identical for both consumers (the line join infers the same
+    # filter), so Spark reuses one exchange for LC and the member cohorts.
+    shuffled = medical_cost.where(F.col("claim_line_id").isNotNull()).select(
+        "claim_line_id",
+        "eg_nid",
+        "benifit_amount",
+        "claim_status",
+        "service_period_start_date",
+        "date_of_birth",
+        "gender_source_value",
+        "relationship_desc",
+        "pos_desc",
+    ).repartition("claim_line_id")
+    return (
+        shuffled.select("claim_line_id", "eg_nid", "benifit_amount", F.explode(F.concat(*rows)).alias("r"))
+        .select("claim_line_id", "eg_nid", "benifit_amount", "r.*")
         .distinct()
     )
+
+
+def line_costs_of(lines: DataFrame) -> DataFrame:
+    """LC from :func:`cost_lines`: distinct (claim_line_id, eg_nid, benifit_amount), still partitioned by line."""
+    return lines.where(F.col("dimension") == COST_ROW).select("claim_line_id", "eg_nid", "benifit_amount")
+
+
+def member_cohorts_of(lines: DataFrame) -> DataFrame:
+    """Facility, age, gender and relationship cohort claims from :func:`cost_lines`.
+
+    The age cohort is de-duplicated on the birth date and bracketed after,
+    so two birth dates in one bracket stay two rows.
+    """
+    labelled = lines.where(F.col("dimension") != COST_ROW)
     name = F.when(
         F.col("dimension") == "age", age_bracket(F.col("claim_date"), F.col("label").cast("date"))
     ).otherwise(F.coalesce(F.col("label"), F.lit(MISSING_LABEL)))
@@ -218,6 +273,11 @@ def member_cohorts(medical_cost: DataFrame, dimensions: Iterable[str] = MEMBER_D
     )
 
 
+def member_cohorts(medical_cost: DataFrame, dimensions: Iterable[str] = MEMBER_DIMENSIONS) -> DataFrame:
+    """Facility, age, gender and relationship cohorts, straight from the cost lines (no join)."""
+    return member_cohorts_of(cost_lines(medical_cost, dimensions))
+
+
 def provider_cohorts(
     medical_provider: DataFrame, medical_cost: DataFrame, dimensions: Iterable[str] = PROVIDER_DIMENSIONS
 ) -> DataFrame:
@@ -295,7 +355,10 @@ def cohort_claims(tables, dimensions: Iterable[str] = DIMENSIONS) -> DataFrame:
     if unknown:
         raise ValueError(f"unknown dimensions: {sorted(unknown)}")
     parts = []
-    if any(d in LINE_DIMENSIONS for d in dims):
+    needs_lines = any(d in LINE_DIMENSIONS for d in dims)
+    needs_members = any(d in MEMBER_DIMENSIONS for d in dims)
+    lines = cost_lines(tables.medical_cost, dims) if needs_lines and needs_members else None
+    if needs_lines:
         needs_dx = any(d in DIAGNOSIS_DIMENSIONS for d in dims)
         parts.append(
             line_cohorts(
@@ -303,10 +366,11 @@ def cohort_claims(tables, dimensions: Iterable[str] = DIMENSIONS) -> DataFrame:
                 tables.medical_procedure if "procedure" in dims else None,
                 tables.medical_cost,
                 dims,
+                costs=None if lines is None else line_costs_of(lines),
             )
         )
-    if any(d in MEMBER_DIMENSIONS for d in dims):
-        parts.append(member_cohorts(tables.medical_cost, dims))
+    if needs_members:
+        parts.append(member_cohorts_of(lines if lines is not None else cost_lines(tables.medical_cost, dims)))
     if any(d in PROVIDER_DIMENSIONS for d in dims):
         parts.append(provider_cohorts(tables.medical_provider, tables.medical_cost, dims))
     if any(d in RX_DIMENSIONS for d in dims):
