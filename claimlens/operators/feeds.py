@@ -7,9 +7,10 @@ regular expressions inside Spark, so no row leaves the JVM.  Numbers keep the
 digits they were written with.
 
 Both feeds attach to the member spine by plan year.  The plan year of a
-feed date is computed with the same rule that labels the spine, which turns
-the "date within the plan year" lookup into an equi-join on
-``(member, plan_year)``; the range test stays as a residual check.
+feed date is computed with the same rule that labels the spine, so "dated
+within the plan year" is an equi-join on ``(member, plan_year)``.  Each feed
+is aggregated per member-year before that join, so the join sees one row
+per member-year on each side.
 """
 
 from __future__ import annotations
@@ -31,6 +32,20 @@ PAYLOAD = rf"\A\s*\[\s*(?:{RECORD}\s*(?:,\s*{RECORD}\s*)*,?\s*)?\]\s*\z"
 FIELD = rf"\s*({_STR})\s*:\s*({_VALUE})\s*"
 
 CAREGAP_KEY = ("eg_nid", "plan_year", "member_unique_id", "rule_id")
+# Fields of one care-gap record in a member profile, in order.
+CAREGAP_RECORD_FIELDS = (
+    "rule_id",
+    "provider_npi",
+    "provider_speciality",
+    "admission_met",
+    "flag",
+    "measure",
+    "sub_measure",
+    "individual_measures",
+    "chronic_disease",
+    "measure_url",
+    "service_date",
+)
 REPLACEMENT_CHARACTER = "\ufffd"
 
 
@@ -81,40 +96,45 @@ def adherence_rejects(feed: DataFrame) -> DataFrame:
 
 
 def _spine_years(spine: DataFrame) -> DataFrame:
-    start, end = period_label_bounds(F.col("plan_year"))
-    return spine.where(F.col("plan_year").isNotNull()).select(
-        "eg_nid", "plan_year", "member_unique_id", start.alias("py_start"), end.alias("py_end")
-    )
+    return spine.where(F.col("plan_year").isNotNull()).select("eg_nid", "plan_year", "member_unique_id")
+
 
+def adherence_per_year(feed: DataFrame, month: int = 3, day: int = 1) -> DataFrame:
+    """Parsable feed rows aggregated per (member, plan year of their date).
 
-def adherence_matches(spine: DataFrame, feed: DataFrame, month: int = 3, day: int = 1) -> DataFrame:
-    """Spine rows (with a plan year) left-joined to the parsable feed rows dated inside that year."""
+    Output: member_unique_id, plan_year, last_date, feed_rows, records, and
+    ``rows``, the (service_date, payload) pairs in date order.  A member's
+    rows of one year form a bounded group.
+    """
     rows = feed.where(payload_parses(F.col("adherence_ratio"))).select(
         F.col("person_id").alias("member_unique_id"),
+        plan_year_label(F.col("service_date"), F.col("service_date"), month, day).alias("plan_year"),
         "service_date",
         "adherence_ratio",
-        plan_year_label(F.col("service_date"), F.col("service_date"), month, day).alias("plan_year"),
     )
-    years = _spine_years(spine)
-    cond = [
-        years["member_unique_id"] == rows["member_unique_id"],
-        years["plan_year"] == rows["plan_year"],
-        rows["service_date"].between(years["py_start"], years["py_end"]),
-    ]
-    return years.join(rows, cond, "left").select(
-        years["eg_nid"], years["plan_year"], years["member_unique_id"], rows["service_date"], rows["adherence_ratio"]
+    return rows.where(F.col("plan_year").isNotNull()).groupBy("member_unique_id", "plan_year").agg(
+        F.max("service_date").alias("last_date"),
+        F.count(F.lit(1)).alias("feed_rows"),
+        F.sum(F.size(F.regexp_extract_all(F.col("adherence_ratio"), F.lit(RECORD), 0))).cast("long").alias("records"),
+        F.array_sort(F.collect_list(F.struct("service_date", "adherence_ratio"))).alias("rows"),
     )
 
 
-def adherence_by_plan_year(spine: DataFrame, feed: DataFrame) -> DataFrame:
-    """Per spine row: latest matching date ('' if none), matching feed rows, and their record count."""
-    m = adherence_matches(spine, feed)
-    return m.groupBy("eg_nid", "plan_year", "member_unique_id").agg(
-        F.coalesce(iso(F.max("service_date")), F.lit("")).alias("max_claim_date"),
-        F.count("service_date").alias("feed_rows"),
-        F.coalesce(F.sum(F.size(F.regexp_extract_all(F.col("adherence_ratio"), F.lit(RECORD), 0))), F.lit(0))
-        .cast("long")
-        .alias("records"),
+def adherence_by_plan_year(spine: DataFrame, feed: DataFrame, month: int = 3, day: int = 1) -> DataFrame:
+    """Per spine row: latest matching date ('' if none), matching feed rows, and their record count.
+
+    The feed has no tenant, so a feed row matches every spine row of its
+    member whose plan year holds its date.  The plan year of the date is
+    computed with the spine's own rule, so the match is an equi-join.
+    """
+    per_year = adherence_per_year(feed, month, day)
+    return _spine_years(spine).join(per_year, ["member_unique_id", "plan_year"], "left").select(
+        "eg_nid",
+        "plan_year",
+        "member_unique_id",
+        F.coalesce(iso(F.col("last_date")), F.lit("")).alias("max_claim_date"),
+        F.coalesce("feed_rows", F.lit(0)).cast("long").alias("feed_rows"),
+        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
     )
 
 
@@ -157,28 +177,31 @@ def caregap_details(caregap_feed: DataFrame, caregap_rules: DataFrame) -> DataFr
     )
 
 
-def caregap_matches(spine: DataFrame, details: DataFrame, month: int = 3, day: int = 1) -> DataFrame:
-    """Spine rows (with a plan year) left-joined to the care-gap records dated inside that year."""
-    d = details.withColumn(
+def caregaps_per_year(details: DataFrame, month: int = 3, day: int = 1) -> DataFrame:
+    """Care-gap records aggregated per (tenant, member, plan year holding their service date).
+
+    Output: eg_nid, member_unique_id, plan_year, last_date, rule_ids (sorted)
+    and ``records`` (sorted by rule_id).  A member-year holds one record per
+    rule, a bounded group.
+    """
+    record = F.struct(*[F.col(c) for c in CAREGAP_RECORD_FIELDS])
+    keyed = details.withColumn(
         "spine_year", plan_year_label(F.col("service_date"), F.col("service_date"), month, day)
-    ).withColumnRenamed("plan_year", "gap_plan_year")
-    years = _spine_years(spine)
-    cond = [
-        years["eg_nid"] == d["eg_nid"],
-        years["member_unique_id"] == d["member_unique_id"],
-        years["plan_year"] == d["spine_year"],
-        d["service_date"].between(years["py_start"], years["py_end"]),
-    ]
-    return years.join(d, cond, "left").select(
-        years["eg_nid"], years["plan_year"], years["member_unique_id"], *[d[c] for c in d.columns if c not in (
-            "eg_nid", "member_unique_id", "spine_year")]
+    ).where(F.col("spine_year").isNotNull())
+    return keyed.groupBy("eg_nid", "member_unique_id", F.col("spine_year").alias("plan_year")).agg(
+        F.max("service_date").alias("last_date"),
+        F.sort_array(F.collect_list("rule_id")).alias("rule_ids"),
+        F.array_sort(F.collect_list(record)).alias("records"),
     )
 
 
-def caregaps_by_plan_year(spine: DataFrame, details: DataFrame) -> DataFrame:
+def caregaps_by_plan_year(spine: DataFrame, details: DataFrame, month: int = 3, day: int = 1) -> DataFrame:
     """Per spine row: sorted matching rule ids ([] if none) and the latest matching date ('' if none)."""
-    m = caregap_matches(spine, details)
-    return m.groupBy("eg_nid", "plan_year", "member_unique_id").agg(
-        F.sort_array(F.collect_list("rule_id")).alias("rule_ids"),
-        F.coalesce(iso(F.max("service_date")), F.lit("")).alias("max_claim_date"),
+    per_year = caregaps_per_year(details, month, day)
+    return _spine_years(spine).join(per_year, ["eg_nid", "member_unique_id", "plan_year"], "left").select(
+        "eg_nid",
+        "plan_year",
+        "member_unique_id",
+        F.coalesce("rule_ids", F.array().cast("array<string>")).alias("rule_ids"),
+        F.coalesce(iso(F.col("last_date")), F.lit("")).alias("max_claim_date"),
     )

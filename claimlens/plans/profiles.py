@@ -8,10 +8,11 @@ claim) to
 * latest-rolling-year metrics: cost tier, chronic prevalence tier, trigger
   count and utilisation counts.
 
-Spine-level parts are aggregated per ``(eg_nid, plan_year, member)`` and the
-latest-year metrics per ``(eg_nid, person_id)``; each part is a grouped
-aggregate, so the joins between parts of the same grain need no extra
-shuffle.  With ``how="inner"`` a member lacking any latest-year metric (for
+Feed parts are aggregated per member-year before they meet the spine (the
+adherence feed per ``(member, plan_year)``, care gaps per ``(eg_nid, member,
+plan_year)``), and the latest-year metrics per ``(eg_nid, person_id)``; each
+part is a grouped aggregate, so the metric joins of the same grain need no
+extra shuffle.  With ``how="inner"`` a member lacking any latest-year metric (for
 example, no trigger diagnosis) has no profile; ``how="left"`` keeps every
 spine row and fills defaults.
 """
@@ -76,33 +77,25 @@ PROFILE = T.StructType(
 SPINE_KEY = ("eg_nid", "plan_year", "member_unique_id")
 
 
-def adherence_part(spine: DataFrame, feed: DataFrame) -> DataFrame:
-    """Per spine row: {max_claim_date, data}, data being the records of matching rows in date order."""
-    m = Fd.adherence_matches(spine, feed)
-    rows = F.array_sort(
-        F.collect_list(F.when(F.col("service_date").isNotNull(), F.struct("service_date", "adherence_ratio")))
-    )
-    grouped = m.groupBy(*SPINE_KEY).agg(F.max("service_date").alias("last"), rows.alias("rows"))
+def adherence_part(feed: DataFrame) -> DataFrame:
+    """Per (member, plan year): {max_claim_date, data}, data being the records of the rows in date order."""
+    per_year = Fd.adherence_per_year(feed)
     data = F.flatten(F.transform(F.col("rows"), lambda r: Fd.payload_records(r["adherence_ratio"])))
-    return grouped.select(
-        *SPINE_KEY,
-        F.struct(F.coalesce(iso(F.col("last")), F.lit("")).alias("max_claim_date"), data.alias("data")).alias(
-            "adherence_ratio"
-        ),
+    return per_year.select(
+        "member_unique_id",
+        "plan_year",
+        F.struct(iso(F.col("last_date")).alias("max_claim_date"), data.alias("data")).alias("adherence_ratio"),
     )
 
 
-def caregap_part(spine: DataFrame, details: DataFrame) -> DataFrame:
-    """Per spine row: {max_claim_date, data}, data being the matching care-gap records by rule_id."""
-    m = Fd.caregap_matches(spine, details)
-    record = F.struct(*[F.col(f.name) for f in CAREGAP_RECORD.fields])
-    grouped = m.groupBy(*SPINE_KEY).agg(
-        F.max("service_date").alias("last"),
-        F.array_sort(F.collect_list(F.when(F.col("rule_id").isNotNull(), record))).alias("data"),
-    )
-    return grouped.select(
-        *SPINE_KEY,
-        F.struct(F.coalesce(iso(F.col("last")), F.lit("")).alias("max_claim_date"), F.col("data")).alias(
+def caregap_part(details: DataFrame) -> DataFrame:
+    """Per (tenant, member, plan year): {max_claim_date, data}, data being the care-gap records by rule_id."""
+    per_year = Fd.caregaps_per_year(details)
+    return per_year.select(
+        "eg_nid",
+        "member_unique_id",
+        "plan_year",
+        F.struct(iso(F.col("last_date")).alias("max_claim_date"), F.col("records").alias("data")).alias(
             "caregap_details"
         ),
     )
@@ -142,8 +135,8 @@ def member_profiles(tables, how: str = "inner", month: int = 3, day: int = 1) ->
         F.lit("").alias("max_claim_date"), F.array().cast(T.ArrayType(CAREGAP_RECORD)).alias("data")
     )
     spine_parts = (
-        spine.join(adherence_part(spine, tables.adherence_feed), list(SPINE_KEY), "left")
-        .join(caregap_part(spine, details), list(SPINE_KEY), "left")
+        spine.join(adherence_part(tables.adherence_feed), ["member_unique_id", "plan_year"], "left")
+        .join(caregap_part(details), ["eg_nid", "member_unique_id", "plan_year"], "left")
         .select(
             *SPINE_KEY,
             F.coalesce("adherence_ratio", empty_adherence).alias("adherence_ratio"),
