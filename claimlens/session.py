@@ -37,7 +37,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output: ``spark.checkpoint.dir`` when the cluster names one.
 
-    When it is unset (local runs and tests) a fresh folder is made once per
+    Otherwise a checkpoint folder already set on the context is used.  When
+    neither exists (local runs and tests) a fresh folder is made once per
     session and registered as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
@@ -45,6 +46,9 @@ def shared_root(spark: SparkSession) -> str:
     )
     if configured:
         return configured.rstrip("/")
+    already = spark.sparkContext.getCheckpointDir()
+    if already:
+        return already.rstrip("/")
     key = spark.sparkContext.applicationId
     if key not in _FALLBACK_ROOT:
         root = tempfile.mkdtemp(prefix="claimlens-")
