@@ -45,7 +45,12 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def footers(spark: SparkSession, path: str) -> DataFrame:
-    """(path, schema, error) of every file, read on the executors.
+    """(path, schema, error) of every file under ``path``, read on the executors."""
+    return footers_of(list_files(spark, path))
+
+
+def footers_of(files: DataFrame) -> DataFrame:
+    """(path, schema, error) of the files named in the ``path`` column of ``files``.
 
     The reader is defined here so that it travels to the Python workers by
     value and needs nothing but PyArrow there.
@@ -70,7 +75,7 @@ def footers(spark: SparkSession, path: str) -> DataFrame:
                     out.append((file_path, None, f"{type(err).__name__}: {err}"[:500]))
             yield pd.DataFrame(out, columns=["path", "schema", "error"])
 
-    return list_files(spark, path).select("path").mapInPandas(read_footers, _FOOTERS)
+    return files.select("path").mapInPandas(read_footers, _FOOTERS)
 
 
 def _conform(group: DataFrame, declared: T.StructType) -> tuple[DataFrame, list]:
@@ -90,13 +95,22 @@ def _conform(group: DataFrame, declared: T.StructType) -> tuple[DataFrame, list]
     return group.select(*cols, failed.alias("_failed"), F.col("_metadata.file_path").alias("_file")), failures
 
 
-def ingest_files(spark: SparkSession, path: str, declared: T.StructType) -> tuple[DataFrame, DataFrame]:
+def ingest_files(
+    spark: SparkSession,
+    path: str | None,
+    declared: T.StructType,
+    files: DataFrame | None = None,
+    keep_path: bool = False,
+) -> tuple[DataFrame, DataFrame]:
     """(rows in the declared schema, rejects) of all Parquet files under ``path``.
 
-    The driver handles only file metadata: the distinct footer schemas and the
-    file list of each, as any Parquet read does.
+    ``files`` (a DataFrame with a ``path`` column) names the files to read
+    instead of listing ``path``; with ``keep_path`` the rows keep the file
+    they came from as ``_file``.  The driver handles only file metadata: the
+    distinct footer schemas and the file list of each, as any Parquet read
+    does.
     """
-    found = footers(spark, path).cache()
+    found = (footers_of(files) if files is not None else footers(spark, path)).cache()
     rejects = found.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
     groups = (
         found.where(F.col("error").isNull())
@@ -115,7 +129,8 @@ def ingest_files(spark: SparkSession, path: str, declared: T.StructType) -> tupl
     if bad_groups:
         rejects = rejects.unionByName(spark.createDataFrame(bad_groups, REJECTS))
     if not parts:
-        return spark.createDataFrame([], declared), rejects
+        empty = spark.createDataFrame([], declared)
+        return (empty.withColumn("_file", F.lit(None).cast("string")) if keep_path else empty), rejects
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
@@ -123,5 +138,5 @@ def ingest_files(spark: SparkSession, path: str, declared: T.StructType) -> tupl
     rejects = rejects.unionByName(
         bad_files.select(F.col("_file").alias("path"), F.lit("values that do not convert to the declared types").alias("reason"))
     )
-    good = rows.join(bad_files, "_file", "left_anti").drop("_failed", "_file")
-    return good, rejects
+    good = rows.join(bad_files, "_file", "left_anti").drop("_failed")
+    return (good if keep_path else good.drop("_file")), rejects
