@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.dates import iso, period_label_bounds, plan_year_label
+from claimlens.operators.joins import lookup_side
 
 # Grammar of a printed list of records (Java regex).  Strings may be single-
 # or double-quoted with backslash escapes; values are strings, numbers, or
@@ -159,7 +160,7 @@ def caregap_details(caregap_feed: DataFrame, caregap_rules: DataFrame) -> DataFr
         .alias("chronic_disease"),
         F.col("url").alias("measure_url"),
     )
-    return best.join(F.broadcast(rules), "rule_id").select(
+    return best.join(lookup_side(rules), "rule_id").select(
         "eg_nid",
         "plan_year",
         "member_unique_id",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.dates import iso, plan_year_label, rolling_period_index
 from claimlens.functions.text import repair_disease_name
+from claimlens.operators.joins import lookup_side
 from claimlens.operators.quantiles import approx_quantiles, exact_quantiles
 
 MEMBER = ("eg_nid", "person_id")
@@ -222,7 +223,7 @@ def latest_period_diagnoses(lines: DataFrame, medical_diagnosis: DataFrame) -> D
 def chronic_disease_count(members: DataFrame, diagnoses: DataFrame, dictionary_long: DataFrame) -> DataFrame:
     """Per latest-period member, distinct chronic diseases among their codes, and the prevalence tier."""
     diseases = (
-        diagnoses.join(F.broadcast(dictionary_long.select(F.col("code").alias("icd_code"), "disease")), "icd_code")
+        diagnoses.join(lookup_side(dictionary_long.select(F.col("code").alias("icd_code"), "disease")), "icd_code")
         .select(*MEMBER, "disease")
         .distinct()
         .groupBy(*MEMBER)
@@ -244,7 +245,7 @@ def prevalence_tier(count: Column) -> Column:
 def trigger_lookup_described(trigger_lookup: DataFrame, icd_dictionary: DataFrame) -> DataFrame:
     """Every trigger prefix with the dictionary description of an identical code (NULL if none)."""
     descs = icd_dictionary.select(F.col("code").alias("codes"), "desc")
-    return trigger_lookup.join(F.broadcast(descs), "codes", "left").select("codes", "level1", "level2", "desc")
+    return trigger_lookup.join(lookup_side(descs), "codes", "left").select("codes", "level1", "level2", "desc")
 
 
 def _prefixes(code: Column) -> Column:
@@ -259,7 +260,7 @@ def _usable_triggers(triggers: DataFrame) -> DataFrame:
 def code_prefix_match(codes: DataFrame, trigger_lookup: DataFrame) -> DataFrame:
     """Each code with every trigger of 3 to 6 characters that equals the code's first characters."""
     exploded = codes.select("icd_code", F.explode(_prefixes(F.col("icd_code"))).alias("codes"))
-    return exploded.join(F.broadcast(_usable_triggers(trigger_lookup)), "codes").select(
+    return exploded.join(lookup_side(_usable_triggers(trigger_lookup)), "codes").select(
         "icd_code", F.col("codes").alias("trigger_code"), "level1", "level2"
     )
 
@@ -267,7 +268,7 @@ def code_prefix_match(codes: DataFrame, trigger_lookup: DataFrame) -> DataFrame:
 def trigger_matches(diagnoses: DataFrame, described: DataFrame) -> DataFrame:
     """(eg_nid, person_id, icd_code, codes, level1, level2, desc) for every member code and matching trigger."""
     exploded = diagnoses.select(*MEMBER, "icd_code", F.explode(_prefixes(F.col("icd_code"))).alias("codes"))
-    return exploded.join(F.broadcast(_usable_triggers(described)), "codes")
+    return exploded.join(lookup_side(_usable_triggers(described)), "codes")
 
 
 def trigger_conditions(matches: DataFrame) -> DataFrame:
