@@ -156,6 +156,11 @@ def leaderboard(spark, base_dir, reference_date=DEFAULT_REFERENCE_DATE, analysis
     return P.leaderboard(_claims(spark, base_dir), reference_date, analysis_type, n)
 
 
+def leaderboard_all_types(spark, base_dir, reference_date=DEFAULT_REFERENCE_DATE, n: int = 3):
+    """Per tenant and analysis type, the n top cohorts across all 13 dimensions, in one pass."""
+    return P.leaderboards(_claims(spark, base_dir), reference_date, n)
+
+
 def cohort_insights_report(spark, base_dir, reference_date=DEFAULT_REFERENCE_DATE):
     """Per tenant, the three top cohorts for top spending, surge and emerging spending."""
     return P.insights_report(_claims(spark, base_dir, P.REPORT_DIMENSIONS), reference_date)

@@ -3,8 +3,11 @@
 The member job measures each member over the tenant's *latest rolling
 year*: the 12 months ending at the tenant's newest claim date (the
 *anchor*), counting medical lines by service start and pharmacy claims by
-fill date.  Anchors form one small row per tenant, so attaching them to claim
-rows is a broadcast hash join chosen at run time by adaptive execution.
+fill date.  Anchors and cost thresholds form one row per tenant.  Joining
+such a table to claim rows by shuffling on ``eg_nid`` would send every row of
+a tenant that holds a third of the claims to one task, so per-tenant tables
+are materialised once (a checkpoint in the shared folder) and broadcast after
+a bounded row count (:func:`tenant_table`).
 
 All per-member metrics end in a ``groupBy(eg_nid, person_id)``, so they come
 out hash-partitioned on the member key and join each other without another
@@ -22,6 +25,7 @@ from claimlens.functions.dates import iso, plan_year_label, rolling_period_index
 from claimlens.functions.text import repair_disease_name
 from claimlens.operators.joins import lookup_side
 from claimlens.operators.quantiles import approx_quantiles, exact_quantiles
+from claimlens.session import shared_root
 
 MEMBER = ("eg_nid", "person_id")
 COST_PROBS = (0.6, 0.8, 0.95, 0.98, 0.99)
@@ -68,13 +72,21 @@ def claim_date_bounds(medical_cost: DataFrame, rx_drug_and_cost: DataFrame) -> D
     )
 
 
+def tenant_table(per_tenant: DataFrame) -> DataFrame:
+    """A one-row-per-tenant table, materialised once and marked for broadcast after its size check."""
+    shared_root(per_tenant.sparkSession)
+    return lookup_side(per_tenant.checkpoint(eager=True))
+
+
 def latest_periods(medical_cost: DataFrame, rx_drug_and_cost: DataFrame, months: int = 12) -> DataFrame:
     """Per tenant: the latest rolling period (period_start, period_end], period_end being the anchor."""
     bounds = claim_date_bounds(medical_cost, rx_drug_and_cost).where(F.col("max_claim_date").isNotNull())
-    return bounds.select(
-        "eg_nid",
-        F.add_months(F.col("max_claim_date"), -months).alias("period_start"),
-        F.col("max_claim_date").alias("period_end"),
+    return tenant_table(
+        bounds.select(
+            "eg_nid",
+            F.add_months(F.col("max_claim_date"), -months).alias("period_start"),
+            F.col("max_claim_date").alias("period_end"),
+        )
     )
 
 
@@ -172,7 +184,7 @@ def cost_tier(costs: DataFrame, quantiles: DataFrame) -> DataFrame:
         cond = F.col("cost") < F.col(threshold)
         tier = F.when(cond, label) if tier is None else tier.when(cond, label)
     tier = tier.otherwise(COSTLIEST_TIER)
-    return costs.join(quantiles, "eg_nid").select(*MEMBER, "cost", tier.alias("cost_id"))
+    return costs.join(tenant_table(quantiles), "eg_nid").select(*MEMBER, "cost", tier.alias("cost_id"))
 
 
 # ------------------------------------------------------------- diagnoses

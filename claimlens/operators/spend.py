@@ -185,13 +185,15 @@ def _analysis(preset: Preset, include_infinity: bool, label: str) -> tuple[Colum
     return measures, keep
 
 
+def _passes(earliest: Column, reference_date: Column) -> Column:
+    """Whether the earliest claim date lies on or before R - 730 days (False without claim dates)."""
+    return F.coalesce(earliest <= F.date_sub(reference_date, GATE_DAYS), F.lit(False))
+
+
 def history_gate_of(sums: DataFrame) -> DataFrame:
     """Per tenant, dimension and reference date: earliest claim date and whether it is old enough."""
     gate = sums.groupBy(*KEYS, "reference_date").agg(F.min("first_claim_date").alias("earliest_claim_date"))
-    return gate.withColumn(
-        "passes",
-        F.coalesce(F.col("earliest_claim_date") <= F.date_sub(F.col("reference_date"), GATE_DAYS), F.lit(False)),
-    )
+    return gate.withColumn("passes", _passes(F.col("earliest_claim_date"), F.col("reference_date")))
 
 
 def ranked_analyses(
@@ -215,8 +217,11 @@ def ranked_analyses(
             windows.add(p.baseline_window)
     sums = window_sums(claims, reference_dates, windows)
     if any(p.gated for _, p, _ in presets):
-        gate = history_gate_of(sums).select(*KEYS, "reference_date", "passes")
-        sums = sums.join(gate, [*KEYS, "reference_date"])
+        # The gate is a window over the cohorts of each (tenant, dimension,
+        # date); the ranking below partitions by a superset of those keys, so
+        # both share one exchange.
+        earliest = F.min("first_claim_date").over(Window.partitionBy(*KEYS, "reference_date"))
+        sums = sums.withColumn("passes", _passes(earliest, F.col("reference_date")))
     else:
         sums = sums.withColumn("passes", F.lit(True))
     structs = [_analysis(p, inf, label)[0] for label, p, inf in presets]

@@ -74,6 +74,20 @@ def leaderboard(claims: DataFrame, reference_date, analysis_type: str, n: int =
     return top_n_clean(rows, ["eg_nid"], n).select("eg_nid", "rank", "dimension", "cohort_name", "value")
 
 
+def leaderboards(claims: DataFrame, reference_date, n: int = 3) -> DataFrame:
+    """The leaderboard of every analysis type in one pass: per tenant and type, the n top cohorts.
+
+    One aggregate and one ranking serve all three types, so a report that
+    shows every type reads the claims once.
+    """
+    analyses = [(t, p, _default_infinity(p)) for t, p in ANALYSIS_PRESETS.items()]
+    rows = ranked_analyses(claims, [reference_date], analyses, LEADERBOARD_K)
+    rows = rows.withColumn("value", _value(F.col("analysis"))).withColumnRenamed("analysis", "analysis_type")
+    return top_n_clean(rows, ["eg_nid", "analysis_type"], n).select(
+        "eg_nid", "analysis_type", "rank", "dimension", "cohort_name", "value"
+    )
+
+
 def _default_infinity(preset: str) -> bool:
     return PRESETS[preset].include_infinity
 
