@@ -24,3 +24,8 @@ def member_profile_export(spark, base_dir, output: str | None = None):
     output = output or job_folder(spark, "member_profile_export")
     P.write_profiles(P.member_profiles(Tables(spark, base_dir), "left"), output)
     return P.read_profiles(spark, output)
+
+
+def member_profile_flat(spark, base_dir):
+    """The left-joined member profile flattened to scalar columns, one row per tenant, plan year and member."""
+    return P.flat_profiles(P.member_profiles(Tables(spark, base_dir), "left"))

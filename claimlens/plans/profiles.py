@@ -167,6 +167,30 @@ def member_profiles(tables, how: str = "inner", month: int = 3, day: int = 1) ->
     )
 
 
+def flat_profiles(profiles: DataFrame) -> DataFrame:
+    """The nested profile flattened to scalar columns, one row per tenant, plan year and member.
+
+    Adherence becomes its latest date and record count, care gaps their
+    latest date and comma-joined rule ids, and utilisation one count column
+    per care setting (NULL when the member has no latest-year claim), so
+    profiles can be compared, filtered and loaded row by row.
+    """
+    util = F.get(F.col("utilization_counts"), 0)
+    return profiles.select(
+        "group_number",
+        "plan_year",
+        "member_unique_id",
+        F.col("adherence_ratio.max_claim_date").alias("adherence_max_claim_date"),
+        F.size("adherence_ratio.data").cast("long").alias("adherence_records"),
+        F.col("caregap_details.max_claim_date").alias("caregap_max_claim_date"),
+        F.array_join(F.transform("caregap_details.data", lambda r: r["rule_id"]), ",").alias("caregap_rule_ids"),
+        "cost_id",
+        "prevalence_tier",
+        "trigger_count",
+        *[util[name].alias(name) for name, _ in M.CARE_SETTINGS],
+    )
+
+
 def write_profiles(profiles: DataFrame, path: str) -> None:
     """Write profiles as JSON Lines, one folder per tenant, keeping NULL fields.
 

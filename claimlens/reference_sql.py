@@ -73,3 +73,15 @@ def report_query(name: str) -> str:
         cohort_claims=sql_text("operators/cohort_claims.sql"),
         ranked_presets=sql_text("plans/sql/ranked_presets.sql"),
     )
+
+
+def profile_query(name: str) -> str:
+    """Reference SQL of a profile plan, over the member metrics and the feed parts per plan year."""
+    relations = {r: sql_text(f"operators/member_sql/{r}.sql") for r in _MEMBER_RELATIONS}
+    relations["member_spine"] = sql_text("operators/member_sql/member_spine.sql")
+    relations["caregap_details"] = sql_text("operators/feed_sql/caregap_details.sql")
+    for feed in ("adherence_by_plan_year", "caregaps_by_plan_year"):
+        relations[feed] = sql_text(f"operators/feed_sql/{feed}.sql")
+    for metric in ("cost_tier", "trigger_count", "utilization_counts"):
+        relations[metric] = sql_text(f"operators/member_sql/{metric}.sql")
+    return with_relations(sql_text(f"plans/sql/{name}.sql"), **relations)
