@@ -60,8 +60,20 @@ def body_codes(body: Column) -> Column:
 
 
 def code_dictionary(documents: DataFrame) -> DataFrame:
-    """(doc_id, block, Condition, ICD_10_Codes) for every block whose body names a code."""
-    codes = text_blocks(documents).select("doc_id", "block", "heading", body_codes(F.col("body")).alias("codes"))
+    """(doc_id, block, Condition, ICD_10_Codes) for every block whose body names a code.
+
+    Here ``block`` is the block's position among all parts of the split
+    text, counting parts that hold no line, so it points back into the
+    document as delivered.
+    """
+    parts = documents.where(F.col("text").isNotNull()).select(
+        "doc_id", F.posexplode(F.split(F.col("text"), BLOCK_SEPARATOR)).alias("block", "part")
+    )
+    lines = parts.select("doc_id", F.col("block").cast("int"), _clean_lines(F.col("part")).alias("lines")).where(
+        F.size("lines") > 0
+    )
+    body = F.slice(F.col("lines"), 2, F.greatest(F.size(F.col("lines")) - 1, F.lit(0)))
+    codes = lines.select("doc_id", "block", F.col("lines")[0].alias("heading"), body_codes(body).alias("codes"))
     return codes.where(F.size("codes") > 0).select(
         "doc_id",
         "block",

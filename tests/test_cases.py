@@ -185,6 +185,15 @@ def test_code_extraction_body_only(spark):
     ]
 
 
+def test_code_blocks_count_every_part_of_the_split(spark):
+    # Made-up document text for the test: a leading break and a block of spaces.
+    text = "\n\nIntro\n\n   \n\nDiabetes\nE11.9 and E11.65\nsee also (E10)"
+    docs = spark.createDataFrame([("d1", text), ("d2", None), ("d3", "")], "doc_id string, text string")
+    got = [tuple(r) for r in X.code_dictionary(docs).collect()]
+    assert got == [("d1", 3, "Diabetes", "E10, E11.65, E11.9")]
+    assert [r.block for r in X.text_blocks(docs).orderBy("block").collect()] == [0, 1]
+
+
 def test_rank_trends(spark):
     schema = "eg_nid string, analysis_type string, reference_date date, cohort_name string, rank int"
     history = spark.createDataFrame(
