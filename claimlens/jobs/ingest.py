@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimlens.functions.text import parse_label_list, status_kept
 from claimlens.schemas import MEDICAL_COST, RX_DRUG_AND_COST
@@ -12,6 +13,12 @@ from claimlens.sources.tables import Tables, table_path
 
 MEDICAL_COLUMNS = [("benefit_amount" if n == "benifit_amount" else n) for n in MEDICAL_COST.fieldNames()]
 
+# Schemas of the published tables, tenant included.
+CLEAN_MEDICAL = T.StructType(
+    [T.StructField("benefit_amount" if f.name == "benifit_amount" else f.name, f.dataType) for f in MEDICAL_COST.fields]
+)
+CLEAN_RX = T.StructType(RX_DRUG_AND_COST.fields + [T.StructField("drug_classes", T.ArrayType(T.StringType()))])
+
 
 def clean_medical_lines(rows):
     """Distinct full rows (NULLs equal) with benifit_amount delivered as benefit_amount."""
@@ -28,7 +35,8 @@ def medical_claim_ingest(spark, base_dir, output: str | None = None):
     rows, rejects = ingest_files(spark, table_path(base_dir, "medical_cost"), MEDICAL_COST)
     rejects.write.mode("overwrite").parquet(f"{output}/rejects")
     clean_medical_lines(rows).write.mode("overwrite").partitionBy("eg_nid").parquet(f"{output}/lines")
-    return spark.read.parquet(f"{output}/lines").select(*MEDICAL_COLUMNS)
+    # Read back with the declared types: tenant folders must not be re-typed by partition inference.
+    return spark.read.schema(CLEAN_MEDICAL).parquet(f"{output}/lines").select(*MEDICAL_COLUMNS)
 
 
 def rx_claims_with_classes(rx_rows, rx_diagnosis):
@@ -53,4 +61,4 @@ def rx_claim_ingest(spark, base_dir, output: str | None = None):
     rejects.write.mode("overwrite").parquet(f"{output}/rejects")
     clean = rx_claims_with_classes(rows, Tables(spark, base_dir).rx_diagnosis)
     clean.write.mode("overwrite").partitionBy("eg_nid").parquet(f"{output}/claims")
-    return spark.read.parquet(f"{output}/claims").select(*RX_DRUG_AND_COST.fieldNames(), "drug_classes")
+    return spark.read.schema(CLEAN_RX).parquet(f"{output}/claims").select(*RX_DRUG_AND_COST.fieldNames(), "drug_classes")
