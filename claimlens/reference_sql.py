@@ -85,3 +85,18 @@ def profile_query(name: str) -> str:
     for metric in ("cost_tier", "trigger_count", "utilization_counts"):
         relations[metric] = sql_text(f"operators/member_sql/{metric}.sql")
     return with_relations(sql_text(f"plans/sql/{name}.sql"), **relations)
+
+
+def ranked_presets_at(reference_date: str) -> str:
+    """The ranked-presets relation with its reference date set to ``reference_date`` (YYYY-MM-DD)."""
+    return sql_text("plans/sql/ranked_presets.sql").replace("DATE '2026-03-31'", f"DATE '{reference_date}'")
+
+
+def mover_query(old_date: str = "2025-12-31", new_date: str = "2026-03-31") -> str:
+    """Reference SQL of the top-mover report over the presets ranked at two reference dates."""
+    return with_relations(
+        sql_text("plans/sql/top_mover_report.sql"),
+        cohort_claims=sql_text("operators/cohort_claims.sql"),
+        presets_old=ranked_presets_at(old_date),
+        presets_new=ranked_presets_at(new_date),
+    )
