@@ -100,3 +100,14 @@ def mover_query(old_date: str = "2025-12-31", new_date: str = "2026-03-31") -> s
         presets_old=ranked_presets_at(old_date),
         presets_new=ranked_presets_at(new_date),
     )
+
+
+def snapshot_query(run_dates=("2025-09-30", "2025-12-31", "2026-03-31")) -> str:
+    """Reference SQL of the snapshot history after the insights report has run at three dates, in order."""
+    report = sql_text("plans/sql/cohort_insights_report.sql")
+    relations = {"cohort_claims": sql_text("operators/cohort_claims.sql")}
+    for i, d in enumerate(run_dates, start=1):
+        relations[f"date_{i}"] = f"SELECT DATE '{d}' AS d"
+        relations[f"presets_{i}"] = ranked_presets_at(d)
+        relations[f"report_{i}"] = report.replace("FROM ranked_presets", f"FROM presets_{i}")
+    return with_relations(sql_text("plans/sql/spending_snapshot_history.sql"), **relations)
