@@ -45,6 +45,9 @@ def shared_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            # Set at run time rather than at start-up: checkpoints go to the same shared folder.
+            spark.sparkContext.setCheckpointDir(f"{configured.rstrip('/')}/checkpoints")
         return configured.rstrip("/")
     already = spark.sparkContext.getCheckpointDir()
     if already:
