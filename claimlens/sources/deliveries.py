@@ -7,8 +7,8 @@ A Spark-written folder named that way counts as one delivery as well.
 
 * :func:`delivery_files` lists every Parquet file under the root once and
   tags it with tenant, prefix and family, parsed from its path.
-* :func:`scan_family` reads the files of one family for all tenants in one
-  drift-tolerant read (:mod:`claimlens.sources.ingest`) and attaches the
+* :func:`scan_family` reads the files of one family for all tenants (or the
+  chosen ones, pruned in the listing) in one drift-tolerant read (:mod:`claimlens.sources.ingest`) and attaches the
   tenant and prefix of each row's file, so families that carry no tenant
   column (diagnoses, procedures, providers) still know their tenant.
 * :func:`scan_by_manifest` reads only the files whose prefix a manifest
@@ -21,6 +21,8 @@ driver beyond the distinct footer schemas any Parquet read resolves.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,15 +87,20 @@ def _read(spark: SparkSession, files: DataFrame, family: str) -> tuple[DataFrame
     return tagged, rejects
 
 
-def scan_family(spark: SparkSession, root: str, family: str) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejects) of every tenant's delivered files of one family.
+def scan_family(
+    spark: SparkSession, root: str, family: str, tenants: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects) of the delivered files of one family, for every tenant or only ``tenants``.
 
     Rows follow the family's declared schema plus ``eg_nid`` (from the path
     when the family has no tenant column), ``delivery_tenant`` and
-    ``delivery_prefix``.
+    ``delivery_prefix``.  Choosing tenants prunes files from the listing, so
+    other tenants' files are never opened.
     """
     family_folder(family)
     files = delivery_files(spark, root).where(F.col("family") == family)
+    if tenants is not None:
+        files = files.where(F.col("delivery_tenant").isin(*tenants))
     return _read(spark, files, family)
 
 

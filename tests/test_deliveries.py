@@ -90,3 +90,11 @@ def test_cost_family_keeps_its_own_tenant_column(spark, scratch):
     _layout(spark, root)
     rows, _ = scan_family(spark, root, "medical_cost")
     assert [(r.claim_line_id, r.eg_nid, r.delivery_tenant) for r in rows.collect()] == [("d", "T2", "T2")]
+
+
+def test_scan_family_for_chosen_tenants(spark, scratch):
+    root = os.path.join(scratch, "deliveries")
+    _layout(spark, root)
+    rows, rejects = scan_family(spark, root, "medical_diagnosis", tenants=["T2", "T4"])
+    assert sorted((r.claim_line_id, r.eg_nid) for r in rows.collect()) == [("d", "T2"), ("e", "T4")]
+    assert rejects.count() == 0
