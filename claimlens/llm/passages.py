@@ -74,7 +74,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
     """``(doc_id, body, text)``; ``body``, a hash of the text, tells rows with one id apart."""
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(whole_text()).alias("body"),
+        F.hash(whole_text()).alias("body"),
         whole_text().cast("binary").alias("text"),
     )
 
@@ -88,7 +88,9 @@ def _with_places(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 def _repeated(runs: DataFrame) -> DataFrame:
     """The places of ``runs (run, doc_id, body, place)`` whose run occurs more than once."""
-    again = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
+    counts = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+    # Stored, so that the join deals out both sides itself and can split a run that very many places share.
+    again = stored(counts.where("n > 1").select("run"), "runs_found_again")
     return runs.join(again, "run").select("doc_id", "body", "place")
 
 
@@ -121,14 +123,14 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                     [
                         pa.array(np.concatenate(found[1::2]).view(np.int64)),
                         pa.array(ids, pa.int64()).take(pa.array(np.repeat(np.arange(len(ids)), sizes))),
-                        pa.array(np.repeat(np.array(bodies, np.int64), sizes)),
+                        pa.array(np.repeat(np.array(bodies, np.int32), sizes)),
                         pa.array(np.concatenate(found[::2]), pa.int32()),
                     ],
                     ["run", "doc_id", "body", "place"],
                 )
 
         rows = _keyed(docs) if places is None else _with_places(docs, places)
-        found = stored(rows.mapInArrow(runs, "run long, doc_id long, body long, place int"), "passage_runs")
+        found = stored(rows.mapInArrow(runs, "run long, doc_id long, body int, place int"), "passage_runs")
         places = stored(_repeated(found), "repeated_runs")
         if places.isEmpty():
             break
