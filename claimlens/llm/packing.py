@@ -13,8 +13,10 @@ are packed as documents of their own.  An empty table gives no pieces.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 from zlib import crc32
 
 import pyarrow as pa
@@ -28,6 +30,7 @@ from claimlens.llm.documents import slices, stored, texts
 END_TOKEN = 2
 #: Words and word parts whose ids a worker remembers before it starts afresh.
 CACHED_WORDS = 400_000
+MARKS = string.punctuation.encode()
 #: Leftovers of this many tasks are merged by one task of the next round.
 MERGE_TASKS = 32
 
@@ -37,8 +40,8 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 class WordTokenizer:
     """A ``tokenizers`` model applied word by word, remembering the ids of frequent words.
 
-    Right for models that drop white space and lower-case first: then no token spans
-    two words, and the ids of a text are those of its words in order.
+    Right for models that lower-case first, drop white space and split letters from
+    marks: then no token spans two words, and the ids of a text are those of its words in order.
     """
 
     def __init__(self, path: str) -> None:
@@ -54,23 +57,52 @@ class WordTokenizer:
         self.parts[part] = ids
         return ids
 
-    def _word(self, word: bytes) -> bytes:
-        text = self.tokenizer.normalizer.normalize_str(word.decode())
-        ids = b"".join(
-            self.parts.get(part) or self._part(part) for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
-        )
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of ``words``."""
+        others = []
+        for word in words:
+            # Lower-case letters, with one mark after them or none, are one part each.
+            letters = word if word.isalpha() else word[:-1]
+            mark = word[len(letters) :]
+            if letters.isalpha() and (not mark or mark in MARKS):
+                parts = [part.decode() for part in (letters, mark) if part]
+                self.words[word] = b"".join([self.parts.get(part) or self._part(part) for part in parts])
+            else:
+                others.append(word)
+        if others:
+            self._learn_split(others)
+
+    def _learn_split(self, words: list[bytes]) -> None:
+        """Remember the ids of ``words``, normalised and split by the tokenizer in one go."""
+        text = self.tokenizer.normalizer.normalize_str(b" ".join(words).decode())
+        ends = list(accumulate(len(word) + 1 for word in text.split(" ")))
+        if len(words) == 1:
+            ends = [len(text) + 1]
+        elif len(ends) != len(words):  # a word holds white space that only the tokenizer knows
+            for word in words:
+                self._learn_split([word])
+            return
+        pieces, known = self.tokenizer.pre_tokenizer.pre_tokenize_str(text), self.parts
+        at, n = 0, len(pieces)
+        for word, end in zip(words, ends, strict=True):
+            first = at
+            while at < n and pieces[at][1][0] < end:
+                at += 1
+            self.words[word] = b"".join([known.get(part) or self._part(part) for part, _ in pieces[first:at]])
+
+    def encode_all(self, bodies: list[bytes]) -> Iterator[bytes]:
+        """Little-endian 32-bit ids of each UTF-8 text."""
         if len(self.words) >= CACHED_WORDS:
             self.words.clear()
-        self.words[word] = ids
-        return ids
-
-    def encode(self, text: bytes) -> bytes:
-        """Little-endian 32-bit ids of a UTF-8 text."""
-        if b"<|" in text and self.special.search(text.decode()):
-            ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
-            return b"".join(i.to_bytes(4, "little") for i in ids)
-        known = self.words
-        return b"".join([known[w] if w in known else self._word(w) for w in text.lower().split()])
+        known, cut = self.words, [body.lower().split() for body in bodies]
+        if new := list({word for words in cut for word in words if word not in known}):
+            self._learn(new)
+        for body, words in zip(bodies, cut, strict=True):
+            if b"<|" in body and self.special.search(body.decode()):
+                ids = self.tokenizer.encode(body.decode(), add_special_tokens=False).ids
+                yield b"".join([i.to_bytes(4, "little") for i in ids])
+            else:
+                yield b"".join([known[word] for word in words])
 
 
 @lru_cache(maxsize=2)
@@ -156,14 +188,14 @@ def pack(docs: DataFrame, tokenizer_path: str, width: int = 4096, open_sequences
     """One row for each piece: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``."""
 
     def first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _word_tokenizer(tokenizer_path).encode
+        encode_all = _word_tokenizer(tokenizer_path).encode_all
         # High bits: round and task, so that ids are unique without counting across tasks.
         space = OpenSequences(open_sequences, width, TaskContext.get().partitionId() << 32)
         end = END_TOKEN.to_bytes(4, "little")
         for ids, bodies in slices(batches):
             out = []
-            for doc_id, body in zip(ids, bodies, strict=True):
-                for piece in _pieces(doc_id, encode(body) + end, width):
+            for doc_id, encoded in zip(ids, encode_all(bodies), strict=True):
+                for piece in _pieces(doc_id, encoded + end, width):
                     out += space.place([piece], piece[2])
             yield _batch(out)
         yield _batch(space.finish(last=False))
