@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from claimlens.llm.documents import slices, texts
 #: The split pattern published with the rank files.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words and stretches a worker remembers before it starts afresh.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 700_000
 #: Bytes of distinct words that are encoded together.
 BLOCK_BYTES = 500_000
 BLOCK_ROWS = 512
@@ -66,9 +67,15 @@ class MergeReplay:
             if end > start:
                 before[start], following[end - 1] = -1, -1
         places: dict[int, list[int]] = {}
-        for i, j in enumerate(following):
-            if j >= 0 and (rank := self.merge_rank(ids[i], ids[j])) >= 0:
-                places.setdefault(rank, []).append(i)
+        merges = self.merges
+        for i, pair in enumerate(pairwise(ids)):
+            if following[i] >= 0:
+                rank = merges[pair] if pair in merges else self.merge_rank(*pair)
+                if rank >= 0:
+                    if rank in places:
+                        places[rank].append(i)
+                    else:
+                        places[rank] = [i]
         queue = list(places)
         heapify(queue)
 

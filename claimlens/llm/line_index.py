@@ -240,8 +240,10 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex, min_docs: int = MIN_DOC
     """
     min_chars = index.min_chars
     lines, counts = index.insert(docs)
+    # Stored, so that the join deals out both sides itself and can split a line that very many documents have.
+    shared = stored(counts.where(F.col("n_docs") >= min_docs), "shared_lines")
     dropped = (
-        lines.join(counts.where(F.col("n_docs") >= min_docs), "line")
+        lines.join(shared, "line")
         .where("NOT doc_id <=> keeper")
         .groupBy("doc_id")
         .agg(F.collect_set("line").alias("dropped"))
