@@ -23,13 +23,14 @@ from claimlens.operators.joins import lookup_side
 
 # Grammar of a printed list of records (Java regex).  Strings may be single-
 # or double-quoted with backslash escapes; values are strings, numbers, or
-# the bare words True, False and None.
-_STR = r"""(?:'[^'\\]*(?:\\.[^'\\]*)*'|"[^"\\]*(?:\\.[^"\\]*)*")"""
+# the bare words True, False and None.  Repetitions are possessive: Java matches
+# those in a loop, so the length of a payload does not deepen the stack.
+_STR = r"""(?:'[^'\\]*(?:\\.[^'\\]*)*+'|"[^"\\]*(?:\\.[^"\\]*)*+")"""
 _NUM = r"(?:[-+]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][-+]?\d+)?)"
 _VALUE = rf"(?:{_STR}|{_NUM}|True|False|None)"
 _PAIR = rf"\s*{_STR}\s*:\s*{_VALUE}\s*"
-RECORD = rf"\{{(?:{_PAIR}(?:,{_PAIR})*,?)?\s*\}}"
-PAYLOAD = rf"\A\s*\[\s*(?:{RECORD}\s*(?:,\s*{RECORD}\s*)*,?\s*)?\]\s*\z"
+RECORD = rf"\{{(?:{_PAIR}(?:,{_PAIR})*+,?)?\s*\}}"
+PAYLOAD = rf"\A\s*\[\s*(?:{RECORD}\s*(?:,\s*{RECORD}\s*)*+,?\s*)?\]\s*\z"
 FIELD = rf"\s*({_STR})\s*:\s*({_VALUE})\s*"
 
 CAREGAP_KEY = ("eg_nid", "plan_year", "member_unique_id", "rule_id")

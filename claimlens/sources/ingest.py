@@ -22,6 +22,7 @@ types differ.  Instead:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -44,6 +45,20 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def arrow_uri(path: str) -> str:
+    """The URI under which PyArrow knows a file that Spark lists as ``path``."""
+    scheme, colon, rest = path.partition(":")
+    if not colon:
+        scheme, rest = "file", path
+    if scheme == "dbfs":
+        scheme, rest = "file", "/dbfs/" + rest.lstrip("/")
+    if scheme == "file":
+        rest = "///" + rest.lstrip("/")
+    if scheme in ("s3a", "s3n"):
+        scheme = "s3"
+    return f"{scheme}:{quote(rest)}"
+
+
 def footers(spark: SparkSession, path: str) -> DataFrame:
     """(path, schema, error) of every file under ``path``, read on the executors."""
     return footers_of(list_files(spark, path))
@@ -52,27 +67,28 @@ def footers(spark: SparkSession, path: str) -> DataFrame:
 def footers_of(files: DataFrame) -> DataFrame:
     """(path, schema, error) of the files named in the ``path`` column of ``files``.
 
-    The reader is defined here so that it travels to the Python workers by
-    value and needs nothing but PyArrow there.
+    Only a file that is no Parquet gets an error; a file system that cannot be
+    reached fails the job, so that good files are never taken for bad ones.
     """
 
     def read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import json
 
         import pandas as pd
+        import pyarrow as pa
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
         for batch in batches:
             out = []
             for file_path in batch["path"]:
-                try:
-                    fs, inner = pafs.FileSystem.from_uri(file_path)
-                    with fs.open_input_file(inner) as handle:
+                fs, inner = pafs.FileSystem.from_uri(arrow_uri(file_path))
+                with fs.open_input_file(inner) as handle:
+                    try:
                         schema = pq.read_schema(handle)
-                    out.append((file_path, json.dumps([[f.name, str(f.type)] for f in schema]), None))
-                except Exception as err:
-                    out.append((file_path, None, f"{type(err).__name__}: {err}"[:500]))
+                        out.append((file_path, json.dumps([[f.name, str(f.type)] for f in schema]), None))
+                    except (pa.ArrowException, OSError) as err:
+                        out.append((file_path, None, f"{type(err).__name__}: {err}"[:500]))
             yield pd.DataFrame(out, columns=["path", "schema", "error"])
 
     return files.select("path").mapInPandas(read_footers, _FOOTERS)

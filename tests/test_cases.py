@@ -211,14 +211,13 @@ def test_rank_trends(spark):
 
 def test_top_mover_line(spark):
     rows = [
-        ("Other joint disorders", 277.0, 241.05, 14.92),
-        ("Symptoms and signs involving the circulatory and respiratory systems", 270.28, 716.83, -62.3),
-        ("Disorders of muscles", 213.14, 8.88, 2300.0),
-        ("Diabetes mellitus", 197.92, 179.92, 10.12),
+        ("Made-up group A", 100.0, 80.0, 25.0),
+        ("Made-up group B", 50.0, 100.0, -50.0),
+        ("Made-up group C", 90.0, 20.0, 350.0),
     ]
     schema = "eg_nid string, dimension string, cohort_name string, current_month_spend double, avg_24m_spend double, pct_increase double"
     df = spark.createDataFrame([("T1", "dx", *r) for r in rows], schema)
-    assert top_mover(df).collect()[0].line == "Disorders of muscles---2300.00%"
+    assert top_mover(df).collect()[0].line == "Made-up group C---350.00%"
 
 
 def test_exact_quantiles_with_a_hot_group(spark):
