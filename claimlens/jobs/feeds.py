@@ -16,10 +16,11 @@ def adherence_payload_parse(spark, base_dir, rejects_path: str | None = None):
     return Fd.adherence_fields(feed)
 
 
-def adherence_by_plan_year(spark, base_dir):
+def adherence_by_plan_year(spark, base_dir, month: int = 3, day: int = 1):
     """Per tenant, plan year and member, the adherence feed rows dated within the plan year."""
     t = Tables(spark, base_dir)
-    return Fd.adherence_by_plan_year(M.member_spine(t.medical_cost, t.rx_drug_and_cost), t.adherence_feed)
+    spine = M.member_spine(t.medical_cost, t.rx_drug_and_cost, month, day)
+    return Fd.adherence_by_plan_year(spine, t.adherence_feed, month, day)
 
 
 def caregap_details(spark, base_dir):
@@ -28,8 +29,8 @@ def caregap_details(spark, base_dir):
     return Fd.caregap_details(t.caregap_feed, t.caregap_rules)
 
 
-def caregaps_by_plan_year(spark, base_dir):
+def caregaps_by_plan_year(spark, base_dir, month: int = 3, day: int = 1):
     """Per tenant, plan year and member, the care-gap rules whose records fall within the plan year."""
     t = Tables(spark, base_dir)
-    spine = M.member_spine(t.medical_cost, t.rx_drug_and_cost)
-    return Fd.caregaps_by_plan_year(spine, Fd.caregap_details(t.caregap_feed, t.caregap_rules))
+    spine = M.member_spine(t.medical_cost, t.rx_drug_and_cost, month, day)
+    return Fd.caregaps_by_plan_year(spine, Fd.caregap_details(t.caregap_feed, t.caregap_rules), month, day)

@@ -54,10 +54,10 @@ def rolling_period_assignment(spark, base_dir, months: int = 12):
     return M.rolling_periods(t.medical_cost, t.rx_drug_and_cost, months)
 
 
-def member_spine(spark, base_dir):
+def member_spine(spark, base_dir, month: int = 3, day: int = 1):
     """Every tenant, plan year and member with a medical or pharmacy claim."""
     t = Tables(spark, base_dir)
-    return M.member_spine(t.medical_cost, t.rx_drug_and_cost)
+    return M.member_spine(t.medical_cost, t.rx_drug_and_cost, month, day)
 
 
 def member_cost(spark, base_dir):
@@ -77,7 +77,7 @@ def cost_quantiles_approx(spark, base_dir, accuracy: int = 10000):
 
 def cost_tier(spark, base_dir):
     """Each member's latest-year cost labelled by the tenant's percentile thresholds."""
-    costs = _Latest(spark, base_dir).costs()
+    costs = M.stored(_Latest(spark, base_dir).costs())
     return M.cost_tier(costs, M.cost_quantiles(costs))
 
 

@@ -214,16 +214,13 @@ def cost_lines(medical_cost: DataFrame, dimensions: Iterable[str] = MEMBER_DIMEN
         )
         return F.when(keep, F.array(entry)).otherwise(F.array().cast(f"array<{_ROW}>"))
 
-    rows = [
-        F.array(
-            F.struct(
-                F.lit(COST_ROW).alias("dimension"),
-                F.lit(None).cast("string").alias("label"),
-                F.lit(None).cast("string").alias("claim_status"),
-                F.lit(None).cast("date").alias("claim_date"),
-            )
-        )
-    ]
+    cost_row = F.struct(
+        F.lit(COST_ROW).alias("dimension"),
+        F.lit(None).cast("string").alias("label"),
+        F.lit(None).cast("string").alias("claim_status"),
+        F.lit(None).cast("date").alias("claim_date"),
+    )
+    rows = [F.when(F.col("has_line"), F.array(cost_row)).otherwise(F.array().cast(f"array<{_ROW}>"))]
     if "facility" in dims:
         rows.append(row("facility", F.col("pos_desc"), kept))
     if "age" in dims:
@@ -232,11 +229,15 @@ def cost_lines(medical_cost: DataFrame, dimensions: Iterable[str] = MEMBER_DIMEN
         rows.append(row("gender", F.col("gender_source_value"), kept))
     if "relationship" in dims:
         rows.append(row("relationship", F.col("relationship_desc"), kept))
-    # claim_line_id is never NULL in the cost lines; saying so here keeps this
-    # subtree identical for both consumers (the line join infers the same
-    # filter), so Spark reuses one exchange for LC and the member cohorts.
-    shuffled = medical_cost.where(F.col("claim_line_id").isNotNull()).select(
-        "claim_line_id",
+    # A row without a line id has no LC row but keeps its member cohorts.  It gets
+    # a key from the columns that every one of its output rows carries, so copies
+    # still meet and such rows spread over all tasks.  With a key that is never
+    # NULL the line join adds no filter of its own, so this subtree is the same
+    # for both consumers and Spark reuses one exchange.
+    stand_in = F.xxhash64("eg_nid", "benifit_amount", "claim_status", "service_period_start_date").cast("string")
+    shuffled = medical_cost.select(
+        F.coalesce("claim_line_id", stand_in).alias("claim_line_id"),
+        F.col("claim_line_id").isNotNull().alias("has_line"),
         "eg_nid",
         "benifit_amount",
         "claim_status",
@@ -247,8 +248,8 @@ def cost_lines(medical_cost: DataFrame, dimensions: Iterable[str] = MEMBER_DIMEN
         "pos_desc",
     ).repartition("claim_line_id")
     return (
-        shuffled.select("claim_line_id", "eg_nid", "benifit_amount", F.explode(F.concat(*rows)).alias("r"))
-        .select("claim_line_id", "eg_nid", "benifit_amount", "r.*")
+        shuffled.select("claim_line_id", "has_line", "eg_nid", "benifit_amount", F.explode(F.concat(*rows)).alias("r"))
+        .select("claim_line_id", "has_line", "eg_nid", "benifit_amount", "r.*")
         .distinct()
     )
 

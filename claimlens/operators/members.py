@@ -72,10 +72,15 @@ def claim_date_bounds(medical_cost: DataFrame, rx_drug_and_cost: DataFrame) -> D
     )
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and kept in the shared folder, for results that are used more than once."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint(eager=True)
+
+
 def tenant_table(per_tenant: DataFrame) -> DataFrame:
-    """A one-row-per-tenant table, materialised once and marked for broadcast after its size check."""
-    shared_root(per_tenant.sparkSession)
-    return lookup_side(per_tenant.checkpoint(eager=True))
+    """A one-row-per-tenant table, stored once and marked for broadcast after its size check."""
+    return lookup_side(stored(per_tenant))
 
 
 def latest_periods(medical_cost: DataFrame, rx_drug_and_cost: DataFrame, months: int = 12) -> DataFrame:
@@ -91,9 +96,15 @@ def latest_periods(medical_cost: DataFrame, rx_drug_and_cost: DataFrame, months:
 
 
 def in_latest_period(rows: DataFrame, date_column: str, periods: DataFrame) -> DataFrame:
-    """Rows of ``rows`` whose date lies in their tenant's latest rolling period."""
+    """Rows of ``rows`` whose date lies in their tenant's latest rolling period.
+
+    The span of all tenants' periods is known before the join, so as two
+    literals it reaches the scan and older years are not read.
+    """
     d = F.col(date_column)
-    return rows.join(periods, "eg_nid").where((d > F.col("period_start")) & (d <= F.col("period_end"))).drop(
+    first, last = periods.agg(F.min("period_start"), F.max("period_end")).first()
+    recent = rows.where((d > F.lit(first).cast("date")) & (d <= F.lit(last).cast("date")))
+    return recent.join(periods, "eg_nid").where((d > F.col("period_start")) & (d <= F.col("period_end"))).drop(
         "period_start", "period_end"
     )
 

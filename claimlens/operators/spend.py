@@ -34,8 +34,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.dates import as_date, window_start
+from claimlens.operators.joins import lookup_side
+from claimlens.session import shared_root
 
 KEYS = ("eg_nid", "dimension")
+GATE_KEYS = (*KEYS, "reference_date")
 GATE_DAYS = 730
 INFINITY = float("inf")
 
@@ -141,6 +144,16 @@ def window_sums(claims: DataFrame, reference_dates: Sequence, windows: Iterable[
     return wide.select(*KEYS, "cohort_name", "first_claim_date", F.inline(per_date))
 
 
+def _in_any_window(claim_date: Column, reference_dates: Sequence, windows: Iterable[str]) -> Column:
+    """Whether a date lies between the earliest window start and the latest reference date.
+
+    Without a gate no other row counts, and Spark carries this range down to the scans.
+    """
+    dates = [as_date(d) for d in reference_dates]
+    starts = [window_start(d, WINDOWS[w].days, WINDOWS[w].snap_to_month) for d in dates for w in windows]
+    return claim_date.between(F.lit(min(starts)), F.lit(max(dates)))
+
+
 def _window_total(w: str) -> Column:
     """The window's sum as a double: NULL without rows, 0 when all amounts are NULL."""
     return F.when(F.col(f"rows_{w}") > 0, F.coalesce(F.col(f"sum_{w}"), F.lit(0)).cast("double"))
@@ -215,15 +228,18 @@ def ranked_analyses(
         windows.add(p.recent_window)
         if p.baseline_window:
             windows.add(p.baseline_window)
-    sums = window_sums(claims, reference_dates, windows)
     if any(p.gated for _, p, _ in presets):
-        # The gate is a window over the cohorts of each (tenant, dimension,
-        # date); the ranking below partitions by a superset of those keys, so
-        # both share one exchange.
-        earliest = F.min("first_claim_date").over(Window.partitionBy(*KEYS, "reference_date"))
-        sums = sums.withColumn("passes", _passes(earliest, F.col("reference_date")))
+        # The gate needs all history.  The sums, one row per cohort, are stored so
+        # that the gate is a small grouped minimum over them; joined by broadcast,
+        # it leaves the ranking free to cut each task's rows to k before its exchange.
+        shared_root(claims.sparkSession)
+        sums = window_sums(claims, reference_dates, windows).checkpoint(eager=True)
+        gate = history_gate_of(sums).select(*[F.col(c).alias(f"gate_{c}") for c in GATE_KEYS], "passes")
+        same = [F.col(c).eqNullSafe(F.col(f"gate_{c}")) for c in GATE_KEYS]
+        sums = sums.join(lookup_side(gate), same)
     else:
-        sums = sums.withColumn("passes", F.lit(True))
+        recent = claims.where(_in_any_window(F.col("claim_date"), reference_dates, windows))
+        sums = window_sums(recent, reference_dates, windows).withColumn("passes", F.lit(True))
     structs = [_analysis(p, inf, label)[0] for label, p, inf in presets]
     rows = (
         sums.select(*KEYS, "reference_date", "cohort_name", F.explode(F.array(*structs)).alias("a"))

@@ -77,9 +77,9 @@ PROFILE = T.StructType(
 SPINE_KEY = ("eg_nid", "plan_year", "member_unique_id")
 
 
-def adherence_part(feed: DataFrame) -> DataFrame:
+def adherence_part(feed: DataFrame, month: int = 3, day: int = 1) -> DataFrame:
     """Per (member, plan year): {max_claim_date, data}, data being the records of the rows in date order."""
-    per_year = Fd.adherence_per_year(feed)
+    per_year = Fd.adherence_per_year(feed, month, day)
     data = F.flatten(F.transform(F.col("rows"), lambda r: Fd.payload_records(r["adherence_ratio"])))
     return per_year.select(
         "member_unique_id",
@@ -88,9 +88,9 @@ def adherence_part(feed: DataFrame) -> DataFrame:
     )
 
 
-def caregap_part(details: DataFrame) -> DataFrame:
+def caregap_part(details: DataFrame, month: int = 3, day: int = 1) -> DataFrame:
     """Per (tenant, member, plan year): {max_claim_date, data}, data being the care-gap records by rule_id."""
-    per_year = Fd.caregaps_per_year(details)
+    per_year = Fd.caregaps_per_year(details, month, day)
     return per_year.select(
         "eg_nid",
         "member_unique_id",
@@ -106,7 +106,7 @@ def member_metrics(tables, how: str = "inner") -> DataFrame:
     mc, rx = tables.medical_cost, tables.rx_drug_and_cost
     periods = M.latest_periods(mc, rx)
     lines = M.latest_lines(mc, periods)
-    costs = M.member_cost(mc, rx, periods)
+    costs = M.stored(M.member_cost(mc, rx, periods))
     tiers = M.cost_tier(costs, M.cost_quantiles(costs)).select(*M.MEMBER, "cost_id")
     diagnoses = M.latest_period_diagnoses(lines, tables.medical_diagnosis)
     prevalence = M.chronic_disease_count(
@@ -124,7 +124,10 @@ def member_metrics(tables, how: str = "inner") -> DataFrame:
 
 
 def member_profiles(tables, how: str = "inner", month: int = 3, day: int = 1) -> DataFrame:
-    """The nested member profile of every spine row (see the module docstring for ``how``)."""
+    """The nested member profile of every spine row (see the module docstring for ``how``).
+
+    ``month`` and ``day`` start the plan year, for the spine and for both feeds.
+    """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     mc, rx = tables.medical_cost, tables.rx_drug_and_cost
@@ -135,8 +138,8 @@ def member_profiles(tables, how: str = "inner", month: int = 3, day: int = 1) ->
         F.lit("").alias("max_claim_date"), F.array().cast(T.ArrayType(CAREGAP_RECORD)).alias("data")
     )
     spine_parts = (
-        spine.join(adherence_part(tables.adherence_feed), ["member_unique_id", "plan_year"], "left")
-        .join(caregap_part(details), ["eg_nid", "member_unique_id", "plan_year"], "left")
+        spine.join(adherence_part(tables.adherence_feed, month, day), ["member_unique_id", "plan_year"], "left")
+        .join(caregap_part(details, month, day), ["eg_nid", "member_unique_id", "plan_year"], "left")
         .select(
             *SPINE_KEY,
             F.coalesce("adherence_ratio", empty_adherence).alias("adherence_ratio"),

@@ -10,6 +10,7 @@ partition values only.
 
 from __future__ import annotations
 
+import datetime as dt
 import warnings
 from collections.abc import Sequence
 
@@ -42,20 +43,26 @@ OUTPUT_COLUMNS = (
 )
 
 
+def snapshot_date(value) -> dt.date:
+    """The reference date of a run; anything but 10 characters (YYYY-MM-DD) is refused."""
+    if len(str(value)) != 10:
+        raise ValueError(f"reference date {value!r} is not written as YYYY-MM-DD")
+    return as_date(value)
+
+
 def validate_snapshot(rows: DataFrame, reference_date) -> DataFrame:
     """Check a report before it is stored.
 
     cohort_name must be a string and value a double (checked on the schema),
-    the reference date must print as 10 characters, and a blank tenant fails
-    the write.  An analysis type outside the known three only warns.
+    the reference date must be given in 10 characters (YYYY-MM-DD), and a blank
+    tenant fails the write.
     """
     types = {f.name: f.dataType for f in rows.schema.fields}
     if not isinstance(types.get("cohort_name"), T.StringType):
         raise TypeError("cohort_name must be a string column")
     if not isinstance(types.get("value"), T.DoubleType):
         raise TypeError("value must be a double column")
-    if len(as_date(reference_date).isoformat()) != 10:
-        raise ValueError(f"reference date {reference_date!r} does not print as YYYY-MM-DD")
+    snapshot_date(reference_date)
     blank = F.col("eg_nid").isNull() | (F.trim(F.col("eg_nid")) == "")
     checked = rows.withColumn(
         "eg_nid", F.when(blank, F.raise_error(F.lit("snapshot rows need a non-blank tenant"))).otherwise(F.col("eg_nid"))
@@ -63,10 +70,11 @@ def validate_snapshot(rows: DataFrame, reference_date) -> DataFrame:
     return checked
 
 
-def warn_unknown_types(analysis_types: Sequence[str]) -> None:
-    for t in analysis_types:
-        if t.strip().lower() not in ANALYSIS_PRESETS:
-            warnings.warn(f"unknown analysis type {t!r}; storing it anyway", stacklevel=2)
+def warn_unknown_types(report: DataFrame) -> None:
+    """Warn of each analysis type in ``report`` outside the known ones; its rows are stored all the same."""
+    known = F.trim(F.lower("analysis_type")).isin(*ANALYSIS_PRESETS)
+    for (t,) in report.where(~known).select("analysis_type").distinct().collect():
+        warnings.warn(f"unknown analysis type {t!r}; storing it anyway", stacklevel=2)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -110,6 +118,7 @@ def store_snapshot(spark: SparkSession, report: DataFrame, reference_date, histo
     rows = with_trends(checked, read_history(spark, history_path), reference_date)
     # The history is read and rewritten by the same run: cut the lineage first.
     staged = rows.select(*[f.name for f in HISTORY.fields]).checkpoint(eager=True)
+    warn_unknown_types(staged)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -125,8 +134,7 @@ def snapshot_history(spark: SparkSession, claims: DataFrame, run_dates: Sequence
     the runs then store their snapshots in date order.
     """
     shared_root(spark)
-    warn_unknown_types(list(ANALYSIS_PRESETS))
-    dates = [as_date(d) for d in run_dates]
+    dates = [snapshot_date(d) for d in run_dates]
     reports = report_rows(claims, dates).checkpoint(eager=True)
     for d in dates:
         report = reports.where(F.col("reference_date") == F.lit(d)).drop("reference_date")

@@ -38,8 +38,9 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output: ``spark.checkpoint.dir`` when the cluster names one.
 
     Otherwise a checkpoint folder already set on the context is used.  When
-    neither exists (local runs and tests) a fresh folder is made once per
-    session and registered as the checkpoint folder.
+    neither exists, a local run makes a fresh folder once per session and
+    registers it as the checkpoint folder; on a cluster that is an error,
+    since no other machine could read it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
@@ -52,6 +53,8 @@ def shared_root(spark: SparkSession) -> str:
     already = spark.sparkContext.getCheckpointDir()
     if already:
         return already.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     key = spark.sparkContext.applicationId
     if key not in _FALLBACK_ROOT:
         root = tempfile.mkdtemp(prefix="claimlens-")

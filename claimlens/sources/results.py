@@ -20,6 +20,16 @@ GROWTH_RESULT = T.StructType(
 )
 
 
+# Cohort names pass unchanged: quotes doubled, outer spaces kept, line breaks inside quotes.
+CSV_FORMAT = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_growth_results(rows: DataFrame, path: str) -> None:
     """Write ranked monthly-surge rows as header CSV files, one folder per ``result`` value."""
     out = rows.select(
@@ -32,13 +42,13 @@ def write_growth_results(rows: DataFrame, path: str) -> None:
         rows["value_baseline"].alias("avg_24m_spend"),
         "pct_increase",
     )
-    out.write.mode("overwrite").partitionBy("result").option("header", True).option("escape", '"').csv(path)
+    out.write.mode("overwrite").partitionBy("result").options(**CSV_FORMAT).csv(path)
 
 
 def read_growth_results(spark: SparkSession, path: str) -> DataFrame:
     """Read a growth result with its declared schema; a missing result is an empty table."""
     try:
-        return spark.read.schema(GROWTH_RESULT).option("header", True).option("escape", '"').csv(path)
+        return spark.read.schema(GROWTH_RESULT).options(**CSV_FORMAT).csv(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], GROWTH_RESULT)
