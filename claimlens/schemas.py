@@ -159,6 +159,9 @@ TABLES: dict[str, T.StructType] = {
     "caregap_rules": CAREGAP_RULES,
 }
 
+# Claim files as delivered, one row per file with its bytes.
+CLAIM_FILES = _struct(("file_path", S), ("content", T.BinaryType()))
+
 # Cohort claims: the contract between the cohort builders and the spend analyses.
 COHORT_CLAIMS = _struct(
     ("eg_nid", S),

@@ -15,13 +15,15 @@ types differ.  Instead:
    then union the groups by name.
 4. A file whose footer fails, whose columns cannot be cast at all, or with a
    value that does not convert, is left out and listed in the rejects table;
-   no row of a good file is lost.  Zero-length files hold no rows and are
+   no row of a good file is lost.  Only files whose types drift are searched for such
+   values; all others are read once and joined with nothing.  Zero-length files hold no rows and are
    skipped by the listing itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from urllib.parse import quote
 
 import pandas as pd
@@ -94,21 +96,25 @@ def footers_of(files: DataFrame) -> DataFrame:
     return files.select("path").mapInPandas(read_footers, _FOOTERS)
 
 
-def _conform(group: DataFrame, declared: T.StructType) -> tuple[DataFrame, list]:
-    """Cast a schema group to the declared schema; also return the per-row conversion failures."""
-    present = {f.name: f for f in group.schema.fields}
-    cols, failures = [], []
+def _conform(group: DataFrame, declared: T.StructType) -> tuple[DataFrame, bool]:
+    """Cast a schema group to the declared schema; say whether any of its values might fail to convert.
+
+    Only columns of another type than declared are tested, row by row, in ``_failed``.
+    """
+    present = {f.name: f.dataType for f in group.schema.fields}
+    cols, failed = [], None
     for f in declared.fields:
-        if f.name in present:
+        if f.name not in present:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif present[f.name] == f.dataType:
+            cols.append(F.col(f.name))
+        else:
             cast = F.col(f.name).try_cast(f.dataType)
             cols.append(cast.alias(f.name))
-            failures.append(F.col(f.name).isNotNull() & cast.isNull())
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    failed = F.lit(False)
-    for c in failures:
-        failed = failed | c
-    return group.select(*cols, failed.alias("_failed"), F.col("_metadata.file_path").alias("_file")), failures
+            failure = F.col(f.name).isNotNull() & cast.isNull()
+            failed = failure if failed is None else failed | failure
+    file = F.col("_metadata.file_path").alias("_file")
+    return group.select(*cols, (F.lit(False) if failed is None else failed).alias("_failed"), file), failed is not None
 
 
 def ingest_files(
@@ -134,25 +140,24 @@ def ingest_files(
         .agg(F.collect_list("path").alias("paths"))
         .collect()
     )
-    parts, bad_groups = [], []
+    clean, drifted, bad_groups = [], [], []
     for g in groups:
         try:
-            part, _ = _conform(spark.read.parquet(*g["paths"]), declared)
+            part, may_fail = _conform(spark.read.parquet(*g["paths"]), declared)
             part.schema  # resolve now so an impossible cast is caught here
-            parts.append(part)
+            (drifted if may_fail else clean).append(part)
         except AnalysisException as err:
             bad_groups.extend((p, f"cannot convert to the declared types: {err}"[:500]) for p in g["paths"])
     if bad_groups:
         rejects = rejects.unionByName(spark.createDataFrame(bad_groups, REJECTS))
-    if not parts:
-        empty = spark.createDataFrame([], declared)
-        return (empty.withColumn("_file", F.lit(None).cast("string")) if keep_path else empty), rejects
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    bad_files = rows.where("_failed").select(F.col("_file")).distinct()
-    rejects = rejects.unionByName(
-        bad_files.select(F.col("_file").alias("path"), F.lit("values that do not convert to the declared types").alias("reason"))
-    )
-    good = rows.join(bad_files, "_file", "left_anti").drop("_failed")
+    if drifted:
+        rows = reduce(DataFrame.unionByName, drifted)
+        bad_files = rows.where("_failed").select("_file").distinct()
+        reason = F.lit("values that do not convert to the declared types").alias("reason")
+        rejects = rejects.unionByName(bad_files.select(F.col("_file").alias("path"), reason))
+        clean.append(rows.join(bad_files, "_file", "left_anti").select(*declared.fieldNames(), "_failed", "_file"))
+    if clean:
+        good = reduce(DataFrame.unionByName, clean).drop("_failed")
+    else:
+        good = spark.createDataFrame([], declared).withColumn("_file", F.lit(None).cast("string"))
     return (good if keep_path else good.drop("_file")), rejects
