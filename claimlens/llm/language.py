@@ -30,6 +30,8 @@ FILTERS = 16
 #: Labelled rows for each language, and characters of each, that training reads.
 ROWS_PER_LANGUAGE = 500
 EXCERPT_CHARS = 1000
+#: Rows kept for each one wanted when a language is thinned before ranking.
+SPARE_ROWS = 8
 #: Windows scored together.
 BLOCK_WINDOWS = 256
 
@@ -134,20 +136,33 @@ def fit(bodies: list[bytes], labels: list[str], epochs: int = 6, batch: int = 64
     return ByteNetwork(languages, weights[: len(WIDTHS)], weights[-2], weights[-1])
 
 
-def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> ByteNetwork | None:
-    """Fit on a bounded sample of ``labelled (text, lang)``; None when no row has a label and a letter.
+def training_sample(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> DataFrame | None:
+    """``(lang, h, text, rank)``: excerpts of at most ``rows_per_language`` different texts of each language.
 
-    The sample takes the rows with the smallest hashes of each language, and from each an
-    excerpt at a place that also follows the hash.
+    The texts with the smallest hashes are taken, and from each an excerpt at a place that
+    also follows the hash.  Rows are first thinned by hash to a few times the number
+    wanted, so that ranking never gathers more than that; copies of a text count once.
+    None when no row has a label.
     """
     rows = labelled.select(
         F.col("lang").cast("string").alias("lang"), whole_text().alias("text"), F.xxhash64(whole_text()).alias("h")
-    ).where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
+    ).where("lang IS NOT NULL")
+    sizes = rows.groupBy("lang").count().collect()  # one row for each output of the network
+    if not sizes:
+        return None
+    shares = [F.lit(x) for lang, n in sizes for x in (lang, min(1.0, SPARE_ROWS * rows_per_language / n))]
+    thinned = rows.where(F.col("h") / 2.0**64 + 0.5 <= F.create_map(*shares)[F.col("lang")]).where("text RLIKE '\\\\p{L}'")
     start = F.expr(f"CAST(1 + pmod(h, greatest(char_length(text) - {EXCERPT_CHARS}, 1)) AS INT)")
-    excerpts = rows.select("lang", "h", F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h", "text"))
-    sample = excerpts.withColumn("rank", rank).where(F.col("rank") <= rows_per_language).orderBy("lang", "rank").toPandas()
-    return fit([t.encode() for t in sample["text"]], list(sample["lang"])) if len(sample) else None
+    excerpts = thinned.select("lang", "h", F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    return excerpts.dropDuplicates(["lang", "h"]).withColumn("rank", rank).where(F.col("rank") <= rows_per_language)
+
+
+def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> ByteNetwork | None:
+    """Fit on a bounded sample of ``labelled (text, lang)``; None when no row has a label and a letter."""
+    chosen = training_sample(labelled, rows_per_language)
+    sample = [] if chosen is None else chosen.orderBy("lang", "rank").collect()
+    return fit([row.text.encode() for row in sample], [row.lang for row in sample]) if sample else None
 
 
 def language_of(text: Column, network: ByteNetwork | None) -> Column:
