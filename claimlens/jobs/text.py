@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from claimlens.operators import text as X
-from claimlens.session import job_folder
+from claimlens.session import job_folder, shared_root
 from claimlens.sources.tables import Tables
 
 
@@ -15,6 +15,8 @@ def text_blocks(spark, base_dir):
 def code_dictionary_extraction(spark, base_dir, output: str | None = None):
     """ICD-10 codes listed in each block's body under its heading, also written as CSV."""
     output = output or job_folder(spark, "code_dictionary")
-    table = X.code_dictionary(Tables(spark, base_dir).documents)
+    shared_root(spark)  # names the checkpoint folder
+    # Kept once for the file and for the caller, so the documents are searched once.
+    table = X.code_dictionary(Tables(spark, base_dir).documents).checkpoint(eager=True)
     X.write_code_dictionary(table, output)
     return table

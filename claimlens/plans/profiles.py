@@ -198,10 +198,12 @@ def write_profiles(profiles: DataFrame, path: str) -> None:
     """Write profiles as JSON Lines, one folder per tenant, keeping NULL fields.
 
     Dynamic partition overwrite replaces the output of exactly the tenants
-    being written and leaves other tenants' folders alone.
+    being written and leaves other tenants' folders alone.  Rows are rebalanced by
+    tenant first, so a tenant gets few files and a large one is still written by many tasks.
     """
     (
-        profiles.write.mode("overwrite")
+        profiles.hint("rebalance", "group_number")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", False)
         .partitionBy("group_number")

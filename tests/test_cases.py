@@ -16,7 +16,7 @@ from claimlens.operators import members as M
 from claimlens.operators import spend
 from claimlens.operators import text as X
 from claimlens.operators.quantiles import exact_quantiles
-from claimlens.plans.insights import top_mover
+from claimlens.plans.insights import leaderboard, top_mover
 from claimlens.plans.snapshots import with_trends
 from claimlens.schemas import COHORT_CLAIMS
 
@@ -232,3 +232,15 @@ def test_exact_quantiles_with_a_hot_group(spark):
     for g, values in (("HOT", [x[2] for x in hot]), ("S", [x[2] for x in small])):
         expected = np.quantile(np.array(values), probs, method="linear")
         assert [got[g][f"q{round(p * 100)}"] for p in probs] == pytest.approx(list(expected))
+
+
+def test_leaderboard_refuses_an_unknown_analysis_type(spark):
+    with pytest.raises(ValueError, match="unknown analysis type 'steady'"):
+        leaderboard(spark.createDataFrame([], COHORT_CLAIMS), R, "steady")
+
+
+def test_eligible_tenants_need_both_claim_kinds_and_are_not_excluded(spark):
+    medical = spark.createDataFrame([("t1",), ("t1",), ("t2",), ("t3",), (None,)], "eg_nid string")
+    rx = spark.createDataFrame([("t1",), ("t2",), ("t4",), (None,)], "eg_nid string")
+    assert {r.eg_nid for r in M.eligible_tenants(medical, rx).collect()} == {"t1", "t2"}
+    assert [r.eg_nid for r in M.eligible_tenants(medical, rx, ["t2", "t9"]).collect()] == ["t1"]

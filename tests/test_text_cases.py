@@ -1,5 +1,8 @@
 """Text blocks and condition codes of made-up documents, with the expected rows written out."""
 
+import csv
+from pathlib import Path
+
 from claimlens.operators import text as X
 
 # Invented for the test: a heading with a code, lower-case codes, blank and white-space-only blocks.
@@ -30,6 +33,19 @@ def test_code_dictionary(spark):
     ]
 
 
+def test_code_dictionary_file_quotes_commas_and_quotes(spark, scratch):
+    from claimlens.jobs.text import code_dictionary_extraction
+
+    # Invented for the test: a heading that holds both a comma and quotes.
+    text = 'Gout, the "rich" disease\nM10.9 and M10.00'
+    spark.createDataFrame([("a", text)], "doc_id string, text string").write.parquet(f"{scratch}/documents.parquet")
+    returned = code_dictionary_extraction(spark, scratch, output=f"{scratch}/codes").collect()
+    lines = [row for part in Path(scratch, "codes").glob("*.csv") for row in csv.reader(part.open(newline=""))]
+    expected = ["a", "0", 'Gout, the "rich" disease', "M10.00, M10.9"]
+    assert lines == [["doc_id", "block", "Condition", "ICD_10_Codes"], expected]
+    assert [[str(value) for value in row] for row in returned] == [expected]
+
+
 def test_long_adherence_payloads(spark):
     from claimlens.operators.feeds import payload_parses, payload_records
 
