@@ -2,8 +2,9 @@
 
 Everything runs inside Spark's array functions: a document's text is split
 into blocks, each block into cleaned lines, and codes are found with a Java
-regular expression.  Work is per document (no shuffle), so it scales with the
-number of partitions of the document table.
+regular expression.  Work is per document, so it scales with the number of
+partitions of the document table; only documents that come as single pages are
+shuffled, to join their pages.
 """
 
 from __future__ import annotations
@@ -29,6 +30,12 @@ _WORD = r"[\p{L}\p{N}_]"
 ICD10_CODE = rf"(?<!{_WORD})[A-TV-Z]\p{{Nd}}{{2}}(?:\.[0-9A-Z]{{1,4}})?(?!{_WORD})"
 
 
+def joined_pages(pages: DataFrame) -> DataFrame:
+    """(doc_id, text): each document's pages in order, joined by a newline; a repeated page counts once."""
+    ordered = F.sort_array(F.collect_set(F.struct("page", "text")))
+    return pages.groupBy("doc_id").agg(F.array_join(F.transform(ordered, lambda p: p["text"]), "\n").alias("text"))
+
+
 def _clean_lines(block: Column) -> Column:
     lines = F.transform(F.split(block, "\n"), lambda line: F.regexp_replace(line, _EDGE, ""))
     return F.filter(lines, lambda line: line != "")

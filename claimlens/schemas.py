@@ -139,6 +139,12 @@ CAREGAP_RULES = _struct(
     ("self_imposed_flag", S),
 )
 
+GUIDELINE_PAGES = _struct(
+    ("doc_id", S),
+    ("page", T.LongType()),
+    ("text", S),
+)
+
 DOCUMENTS = _struct(
     ("doc_id", S),
     ("text", S),
@@ -157,6 +163,7 @@ TABLES: dict[str, T.StructType] = {
     "icd_dictionary": ICD_DICTIONARY,
     "trigger_lookup": TRIGGER_LOOKUP,
     "caregap_rules": CAREGAP_RULES,
+    "guideline_pages": GUIDELINE_PAGES,
 }
 
 # Claim files as delivered, one row per file with its bytes.

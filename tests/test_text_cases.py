@@ -38,7 +38,8 @@ def test_code_dictionary_file_quotes_commas_and_quotes(spark, scratch):
 
     # Invented for the test: a heading that holds both a comma and quotes.
     text = 'Gout, the "rich" disease\nM10.9 and M10.00'
-    spark.createDataFrame([("a", text)], "doc_id string, text string").write.parquet(f"{scratch}/documents.parquet")
+    pages = spark.createDataFrame([("a", 1, text)], "doc_id string, page long, text string")
+    pages.write.parquet(f"{scratch}/guideline_pages.parquet")
     returned = code_dictionary_extraction(spark, scratch, output=f"{scratch}/codes").collect()
     lines = [row for part in Path(scratch, "codes").glob("*.csv") for row in csv.reader(part.open(newline=""))]
     expected = ["a", "0", 'Gout, the "rich" disease', "M10.00, M10.9"]
@@ -46,6 +47,22 @@ def test_code_dictionary_file_quotes_commas_and_quotes(spark, scratch):
     assert [[str(value) for value in row] for row in returned] == [expected]
 
 
+def test_code_dictionary_joins_the_pages_of_a_guideline(spark, scratch):
+    from claimlens.jobs.text import code_dictionary_extraction
+
+    # Invented for the test: unordered pages, one of them repeated, and a block that runs over a page end.
+    pages = [("a", 10, "K80.2"), ("a", 2, "D50.0\n\nGallstones\f"), ("a", 1, "Anaemia\nD50.9"), ("a", 2, "D50.0\n\nGallstones\f")]
+    pages += [("b", 1, None), ("b", 2, "Gout\nM10.9")]
+    table = spark.createDataFrame(pages, "doc_id string, page long, text string").repartition(3)
+    table.write.parquet(f"{scratch}/guideline_pages.parquet")
+    found = code_dictionary_extraction(spark, scratch, output=f"{scratch}/codes").collect()
+    assert sorted(tuple(r) for r in found) == [
+        ("a", 0, "Anaemia", "D50.0, D50.9"),
+        ("a", 1, "Gallstones", "K80.2"),
+        ("b", 0, "Gout", "M10.9"),
+    ]
+
+
 def test_long_adherence_payloads(spark):
     from claimlens.operators.feeds import payload_parses, payload_records
 
