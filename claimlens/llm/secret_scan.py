@@ -47,8 +47,18 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+#: Between the lines of a key: white space, quotation marks of code or mail, escaped line breaks.
+_KEY_BREAK = r"(?:[\s>|\"',]|\\+[nrt])*+"
+#: A key reaches from its BEGIN line to its END line.  Where no END line follows, it is the encryption
+#: headers and then all that is long, or alone on its line, and made of base64 characters only.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_KEY_BREAK}(?:Proc-Type|DEK-Info):\x20*[A-Za-z0-9,-]+)*+"
+    rf"(?:{_KEY_BREAK}(?:[A-Za-z0-9+/]{{20,}}+|[A-Za-z0-9+/]++(?==*[\x20\t\r\"',]*(?:[\n\\]|$)))=*)*+)"
+)
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("bearer", r"Bearer [A-Za-z0-9._~+/-]{20,}"),
 )
 
