@@ -140,18 +140,18 @@ def training_sample(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGU
     """``(lang, h, text, rank)``: excerpts of at most ``rows_per_language`` different texts of each language.
 
     The texts with the smallest hashes are taken, and from each an excerpt at a place that
-    also follows the hash.  Rows are first thinned by hash to a few times the number
-    wanted, so that ranking never gathers more than that; copies of a text count once.
-    None when no row has a label.
+    also follows the hash.  Texts are first thinned by hash to a few times the number
+    wanted, so that ranking never gathers more than that; copies of a text count once,
+    also when the share to keep is set.  None when no text with a letter has a label.
     """
     rows = labelled.select(
         F.col("lang").cast("string").alias("lang"), whole_text().alias("text"), F.xxhash64(whole_text()).alias("h")
-    ).where("lang IS NOT NULL")
-    sizes = rows.groupBy("lang").count().collect()  # one row for each output of the network
+    ).where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
+    sizes = rows.select("lang", "h").distinct().groupBy("lang").count().collect()  # one row for each output of the network
     if not sizes:
         return None
     shares = [F.lit(x) for lang, n in sizes for x in (lang, min(1.0, SPARE_ROWS * rows_per_language / n))]
-    thinned = rows.where(F.col("h") / 2.0**64 + 0.5 <= F.create_map(*shares)[F.col("lang")]).where("text RLIKE '\\\\p{L}'")
+    thinned = rows.where(F.col("h") / 2.0**64 + 0.5 <= F.create_map(*shares)[F.col("lang")])
     start = F.expr(f"CAST(1 + pmod(h, greatest(char_length(text) - {EXCERPT_CHARS}, 1)) AS INT)")
     excerpts = thinned.select("lang", "h", F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("text"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))

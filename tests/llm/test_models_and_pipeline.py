@@ -49,6 +49,13 @@ def test_language_sample_counts_copies_once(spark):
     assert found["bb"] == found["cc"] == (40, 40)
 
 
+def test_language_sample_is_full_beside_any_number_of_copies(spark):
+    docs = spark.createDataFrame(made_up_documents(), "doc_id long, text string, lang string")
+    copies = spark.range(200_000).selectExpr("id + 1000 AS doc_id", "'a copied text' AS text", "'aa' AS lang")
+    sample = language.training_sample(docs.union(copies), rows_per_language=40).groupBy("lang").count().collect()
+    assert {r.lang: r["count"] for r in sample} == dict.fromkeys(ALPHABETS, 40)
+
+
 def test_language_model_prefers_the_order_it_has_seen(spark):
     rng = random.Random(4)
     ring = [f"w{i}" for i in range(30)]  # each word is always followed by the next one
