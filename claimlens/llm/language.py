@@ -193,7 +193,12 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
 
 
 def known_language(docs: DataFrame, network: ByteNetwork | None, least_score: float = 0.0) -> DataFrame:
-    """The rows of ``docs`` whose language is determined with at least ``least_score``, with their own columns."""
+    """The rows of ``docs`` whose language is determined with at least ``least_score``, with their own columns.
+
+    Without a network no language can be told, and all rows whose text has a letter stay.
+    """
+    if network is None:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("row"), whole_text().cast("binary").alias("text"))
     judged = rows.select("row", language_of(F.col("text"), network).alias("found"))
     return judged.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= least_score)).select("row.*")

@@ -15,7 +15,10 @@ from claimlens.llm.documents import read_documents, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that the labelled ones have; those without letters go."""
+    """Documents in one of the languages that the labelled ones have; those without letters go.
+
+    When no document is labelled, only those without letters go.
+    """
     network = language.train(docs.where(~jobs.held_out()))
     return language.known_language(docs, network)
 

@@ -56,6 +56,12 @@ def test_language_sample_is_full_beside_any_number_of_copies(spark):
     assert {r.lang: r["count"] for r in sample} == dict.fromkeys(ALPHABETS, 40)
 
 
+def test_documents_without_any_label_stay(spark):
+    rows = [(1, "Some words", None), (2, None, None), (3, "12 34 !?", None), (4, "é", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
 def test_language_model_prefers_the_order_it_has_seen(spark):
     rng = random.Random(4)
     ring = [f"w{i}" for i in range(30)]  # each word is always followed by the next one
