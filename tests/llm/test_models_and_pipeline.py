@@ -76,6 +76,21 @@ def test_language_model_prefers_the_order_it_has_seen(spark):
     assert (scores[20].n_tokens, scores[20].log_likelihood, scores[20].mean_log_likelihood) == (0, 0.0, None)
 
 
+def test_language_model_tells_apart_equally_frequent_words(spark):
+    rng = random.Random(7)
+    triples = [(f"a{i}", f"b{i}", f"c{i}") for i in range(300)]  # the outer words tell the one between them
+    bodies = [" ".join(" ".join(t) for t in rng.sample(triples, 50)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, text string")
+    model = window_lm.train(docs)
+    right = [" ".join(t) for t in triples]
+    wrong = [f"a{i} b{(i + 7) % 300} c{i}" for i in range(300)]
+    unknown = [f"a{i} unknown{i} c{i}" for i in range(300)]
+    unseen = spark.createDataFrame(list(enumerate(right + wrong + unknown)), "doc_id long, text string")
+    scores = {r.doc_id: r.log_likelihood for r in window_lm.score(unseen, model).collect()}
+    assert sum(scores[i] > scores[300 + i] + 2 for i in range(300)) > 290
+    assert sum(scores[i] > scores[600 + i] + 2 for i in range(300)) > 290
+
+
 JOBS = [
     jobs.document_secrets,
     jobs.packed_sequences,
