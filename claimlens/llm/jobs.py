@@ -21,6 +21,8 @@ from claimlens.llm import (
     quality,
     secret_scan,
     simhash,
+    verbatim,
+    whitening,
     window_lm,
 )
 from claimlens.llm.documents import read_documents
@@ -88,3 +90,19 @@ def exact_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts that describe each text, and whether it passes the quality rules."""
     return quality.judge(read_documents(spark, base_dir))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str, components: int = 8) -> DataFrame:
+    """Each embedding's whitened value along the components of most variance."""
+    vectors = spark.read.parquet(f"{base_dir}/embeddings.parquet").select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vector")
+    )
+    rows = whitening.component_rows(whitening.whiten(vectors, components)).withColumnRenamed("id", "vec_id")
+    # Beyond about three million unit vectors the exact deviation may not fit a long; it is null there.
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def benchmark_contamination(spark: SparkSession, base_dir: str, window: int = 10) -> DataFrame:
+    """How much of each document repeats benchmark items word for word, and which items."""
+    items = spark.read.parquet(f"{base_dir}/benchmark.parquet")
+    return verbatim.contamination(read_documents(spark, base_dir), items, window)
