@@ -35,7 +35,12 @@ SPARE_ROWS = 8
 #: Windows scored together.
 BLOCK_WINDOWS = 256
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMERAL = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; fractions, raised digits and Roman numeral signs are none."""
+    return any(found[0].isalpha() for found in _LETTER_OR_NUMERAL.finditer(text))
 
 
 def windows(body: bytes) -> np.ndarray:
@@ -175,7 +180,7 @@ def language_of(text: Column, network: ByteNetwork | None) -> Column:
         for bodies in series:
             names, scores = [], []
             for body in bodies:
-                if network is None or not _LETTER.search(body.decode()):
+                if network is None or not has_letter(body.decode()):
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                 else:

@@ -16,7 +16,8 @@ import re
 import string
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
+from unicodedata import is_normalized
 from zlib import crc32
 
 import pyarrow as pa
@@ -30,7 +31,12 @@ from claimlens.llm.documents import slices, stored, texts
 END_TOKEN = 2
 #: Words and word parts whose ids a worker remembers before it starts afresh.
 CACHED_WORDS = 400_000
-MARKS = string.punctuation.encode()
+#: Letters that stand for bytes without a visible Latin-1 character in byte-level vocabularies: those from U+0100 on, in order.
+BYTE_LETTERS = {
+    byte: 256 + k for k, byte in enumerate(b for b in range(256) if not (32 < b < 127 or 160 < b < 256 and b != 173))
+}
+#: Within a word, only white space that is not ASCII, or that only Unicode counts as such.
+WHITE_SPACE = re.compile(r"\s")
 #: Leftovers of this many tasks are merged by one task of the next round.
 MERGE_TASKS = 32
 
@@ -40,18 +46,19 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 class WordTokenizer:
     """A ``tokenizers`` model applied word by word, remembering the ids of frequent words.
 
-    Right for models that lower-case first, drop white space and split letters from
+    Right for byte-level models that lower-case first, drop white space and split letters from
     marks: then no token spans two words, and the ids of a text are those of its words in order.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()))
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     def _part(self, part: str) -> bytes:
-        ids = b"".join(token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(part))
+        ids = b"".join([self.id_bytes[token.id] for token in self.tokenizer.model.tokenize(part)])
         if len(self.parts) >= CACHED_WORDS:
             self.parts.clear()
         self.parts[part] = ids
@@ -59,14 +66,21 @@ class WordTokenizer:
 
     def _learn(self, words: list[bytes]) -> None:
         """Remember the ids of ``words``."""
-        others = []
+        known, others = self.parts, []
         for word in words:
-            # Lower-case letters, with one mark after them or none, are one part each.
-            letters = word if word.isalpha() else word[:-1]
-            mark = word[len(letters) :]
-            if letters.isalpha() and (not mark or mark in MARKS):
-                parts = [part.decode() for part in (letters, mark) if part]
-                self.words[word] = b"".join([self.parts.get(part) or self._part(part) for part in parts])
+            text = word.decode()
+            # Letters that the tokenizer leaves as they are, and marks after them, are one part each.
+            letters = text.rstrip(string.punctuation)
+            marks = text[len(letters) :]
+            if not letters or letters.isalpha() and (
+                letters.isascii() or letters == letters.lower() and is_normalized("NFC", letters)
+            ):
+                if not letters.isascii():
+                    letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+                parts = [part for part in (letters, marks) if part]
+                self.words[word] = b"".join([known.get(part) or self._part(part) for part in parts])
+            elif WHITE_SPACE.search(text):
+                self._learn_split([word])  # the tokenizer splits it, or drops it
             else:
                 others.append(word)
         if others:
@@ -78,10 +92,6 @@ class WordTokenizer:
         ends = list(accumulate(len(word) + 1 for word in text.split(" ")))
         if len(words) == 1:
             ends = [len(text) + 1]
-        elif len(ends) != len(words):  # a word holds white space that only the tokenizer knows
-            for word in words:
-                self._learn_split([word])
-            return
         pieces, known = self.tokenizer.pre_tokenizer.pre_tokenize_str(text), self.parts
         at, n = 0, len(pieces)
         for word, end in zip(words, ends, strict=True):
@@ -95,14 +105,14 @@ class WordTokenizer:
         if len(self.words) >= CACHED_WORDS:
             self.words.clear()
         known, cut = self.words, [body.lower().split() for body in bodies]
-        if new := list({word for words in cut for word in words if word not in known}):
+        if new := [*set(chain.from_iterable(cut)).difference(known)]:
             self._learn(new)
         for body, words in zip(bodies, cut, strict=True):
             if b"<|" in body and self.special.search(body.decode()):
                 ids = self.tokenizer.encode(body.decode(), add_special_tokens=False).ids
-                yield b"".join([i.to_bytes(4, "little") for i in ids])
+                yield b"".join([self.id_bytes[i] for i in ids])
             else:
-                yield b"".join([known[word] for word in words])
+                yield b"".join(map(known.__getitem__, words))
 
 
 @lru_cache(maxsize=2)

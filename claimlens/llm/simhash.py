@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.components import components
-from claimlens.llm.documents import slices, stored, texts
+from claimlens.llm.documents import slices, stored, texts, whole_text
 
 HASH_SEED = 42
 #: Meeting places with more fingerprints than this are searched outward from their members.
@@ -58,16 +58,17 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(doc_id, fingerprint long)`` for every row."""
+    """``(doc_id, body, fingerprint long)`` for every row; ``body``, a hash of the text, tells rows with one id apart."""
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, bodies in slices(batches):
+        for ids, bodies, hashes in slices(batches):
             found = [fingerprint(body, shingle_words) for body in bodies]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(found, pa.int64())], ["doc_id", "fingerprint"]
+                [pa.array(column, pa.int64()) for column in (ids, hashes, found)], ["doc_id", "body", "fingerprint"]
             )
 
-    return texts(docs).mapInArrow(compute, "doc_id long, fingerprint long")
+    hashed = texts(docs).withColumn("body", F.xxhash64("text"))
+    return hashed.mapInArrow(compute, "doc_id long, body long, fingerprint long")
 
 
 def _segments(count: int) -> list[tuple[int, int]]:
@@ -179,33 +180,43 @@ def fingerprint_links(prints: DataFrame, max_bits: int, segments: int = 3) -> Da
     )
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, segments: int) -> DataFrame:
+    """``doc_id, body, fingerprint, first``; ``first`` is the ``(doc_id, body)`` that stands for the row's group."""
+    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "body"))
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(row).alias("least")), "distinct_fingerprints")
+    roots = components(fingerprint_links(distinct.select("fingerprint"), max_bits, segments))
+    placed = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
+    )
+    named = placed.join(placed.groupBy("root").agg(F.min("least").alias("first")), "root")
+    return prints.join(named.select("fingerprint", "first"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, segments: int = 3) -> DataFrame:
     """``doc_id, fingerprint (16 hex digits), component_id`` for every row.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links, the document's own
     included.  Rows repeating an id each keep their own fingerprint.
     """
-    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = stored(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct_fingerprints"
-    )
-    roots = components(fingerprint_links(distinct.select("fingerprint"), max_bits, segments))
-    placed = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    named = placed.join(placed.groupBy("root").agg(F.min("least_id").alias("component_id")), "root")
-    return prints.join(named.select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    return _grouped(docs, shingle_words, max_bits, segments).select(
+        "doc_id",
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"),
     )
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, segments: int = 3) -> DataFrame:
     """The rows of ``docs`` that stand for their group, with their own columns.
 
-    The document whose id names the group stays; rows without an id are compared with
-    nothing and stay.
+    The document with the smallest id stays, of several texts with that id one.  Rows that
+    repeat both id and text stay together; rows without an id are compared with nothing and stay.
     """
-    groups = near_duplicates(docs.where("doc_id IS NOT NULL"), shingle_words, max_bits, segments)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
-    return rows.join(dropped, "id", "left_anti").select("row.*")
+    groups = _grouped(docs.where("doc_id IS NOT NULL"), shingle_words, max_bits, segments)
+    dropped = groups.where(F.struct("doc_id", "body") != F.col("first")).select("doc_id", "body").distinct()
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.xxhash64(whole_text().cast("binary")).alias("body"),
+    )
+    return rows.join(dropped, ["doc_id", "body"], "left_anti").select("row.*")

@@ -34,7 +34,7 @@ def test_language_of_unseen_documents(spark):
     judged = language.identify(unseen, network).join(unseen.select("doc_id", "lang"), "doc_id").collect()
     assert len(judged) > 20
     assert sum(r.lang == r.lang_pred for r in judged) >= 0.95 * len(judged)
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 34 !?")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 34 !?"), (4, "5½ ² Ⅷ")], "doc_id long, text string")
     assert {(r.lang_pred, r.score) for r in language.identify(odd, network).collect()} == {("und", 0.0)}
 
 
