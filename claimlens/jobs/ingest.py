@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.functions.text import parse_label_list, status_kept
+from claimlens.plans.current_lines import CurrentLines
 from claimlens.schemas import CLAIM_FILES, MEDICAL_COST, RX_DRUG_AND_COST
 from claimlens.session import job_folder
 from claimlens.sources.held_files import loaded_column, named_files, rejected_files
@@ -40,6 +41,17 @@ def medical_claim_ingest(spark, base_dir, output: str | None = None):
     return spark.read.schema(CLEAN_MEDICAL).parquet(f"{output}/lines").select(*MEDICAL_COLUMNS)
 
 
+def medical_claim_current(spark, base_dir, table: str | None = None, delivery: str | None = None):
+    """Fold the delivered medical claim lines into the table of current lines, and return all of its lines.
+
+    ``table`` is the folder of a table that earlier deliveries have filled; without one a new
+    table is made.  ``delivery`` names the delivery, by default after its folder: one that the table already knows changes nothing.
+    """
+    current = CurrentLines(spark, table or job_folder(spark, "medical_claim_current"))
+    current.merge(Tables(spark, base_dir).medical_cost, delivery or base_dir)
+    return current.lines()
+
+
 def rx_claims_with_classes(rx_rows, rx_diagnosis):
     """Distinct pharmacy claims with the sorted distinct drug classes of their non-rejected diagnosis rows."""
     classes = (

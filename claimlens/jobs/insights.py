@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.functions.dates import as_date
 from claimlens.operators import cohorts as C
-from claimlens.operators import spend
+from claimlens.operators import completion, spend
 from claimlens.plans import insights as P
 from claimlens.plans.snapshots import snapshot_history
 from claimlens.schemas import COHORT_CLAIMS
@@ -198,3 +199,11 @@ def top_mover_report(
     mover = P.top_mover(old.unionByName(new)).cache()
     append_text(mover.select("line"), f"{folder}/report")
     return mover
+
+
+def claim_completion(spark, base_dir, reference_date=DEFAULT_REFERENCE_DATE):
+    """Per tenant and service month, spend so far and its estimate once all claims have arrived.
+
+    ``reference_date`` is a month's last day; claims loaded after it are not known yet.
+    """
+    return completion.claim_completion(Tables(spark, base_dir).medical_cost, as_date(reference_date))

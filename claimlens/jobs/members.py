@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from claimlens.operators import drivers
 from claimlens.operators import members as M
 from claimlens.sources.tables import Tables
 
@@ -81,6 +82,22 @@ def cost_tier(spark, base_dir):
     return M.cost_tier(costs, M.cost_quantiles(costs))
 
 
+def cost_tier_drivers(spark, base_dir, k: int = 10):
+    """Per tenant and member cost tier, the cohorts of each dimension that the latest year's money went to."""
+    latest = _Latest(spark, base_dir)
+    costs = M.stored(latest.costs())
+    tiers = M.stored(M.cost_tier(costs, M.cost_quantiles(costs)))
+    return drivers.cost_tier_drivers(drivers.member_cohort_claims(latest.t), tiers, latest.periods, k)
+
+
+def chronic_onset(spark, base_dir):
+    """Per tenant and chronic disease, the members first diagnosed in the latest year and the year before, and what the new ones cost."""
+    latest = _Latest(spark, base_dir)
+    dictionary = M.chronic_dictionary_long(latest.t.icd_dictionary)
+    onsets = M.disease_onsets(latest.t.medical_cost, latest.t.medical_diagnosis, dictionary)
+    return M.chronic_onset(onsets, latest.periods, latest.costs())
+
+
 def chronic_dictionary_long(spark, base_dir):
     """The diagnosis dictionary's three chronic-disease slots as one row per code and disease."""
     return M.chronic_dictionary_long(Tables(spark, base_dir).icd_dictionary)

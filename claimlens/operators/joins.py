@@ -10,7 +10,7 @@ decide from the measured size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup broadcast without question: a full ICD-10 code list is
@@ -23,3 +23,32 @@ def lookup_side(lookup: DataFrame, max_rows: int = DICTIONARY_BROADCAST_ROWS) ->
     if lookup.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(lookup)
     return lookup
+
+
+#: Bits of one row of a key bitmap, and the most bits a bitmap may have: 128 MB on every executor.
+BITMAP_ROW_BITS = 32_768
+MAX_BITMAP_BITS = 1 << 30
+
+
+def likely_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``keys``, and without a shuffle of ``rows``.
+
+    For a large table joined to a small part of another: the keys set bits of a hashed bitmap,
+    which is broadcast, and a row whose bit is not set cannot find a partner.  About one in
+    eight others stays, so the join is still needed.  With too many keys for the largest
+    bitmap all rows stay.
+    """
+    count = keys.count()
+    bits = -(-max(8 * count, 1) // BITMAP_ROW_BITS) * BITMAP_ROW_BITS
+    if bits > MAX_BITMAP_BITS:
+        return rows
+
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(bits))
+
+    bitmap = keys.select(place(key).alias("place")).groupBy(F.expr(f"place div {BITMAP_ROW_BITS}").alias("_bitmap_row"))
+    bitmap = bitmap.agg(F.bitmap_construct_agg(F.col("place") % BITMAP_ROW_BITS).alias("_bits"))
+    placed = rows.withColumn("_place", place(key)).withColumn("_bitmap_row", F.expr(f"_place div {BITMAP_ROW_BITS}"))
+    byte = F.expr(f"CAST(conv(hex(substring(_bits, CAST((_place % {BITMAP_ROW_BITS}) div 8 + 1 AS int), 1)), 16, 10) AS int)")
+    found = F.getbit(byte, (F.col("_place") % 8).cast("int")) == 1
+    return placed.join(F.broadcast(bitmap), "_bitmap_row").where(found).select(rows.columns)

@@ -16,6 +16,7 @@ shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,12 +24,16 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.dates import iso, plan_year_label, rolling_period_index
 from claimlens.functions.text import repair_disease_name
-from claimlens.operators.joins import lookup_side
+from claimlens.operators.joins import likely_among, lookup_side
 from claimlens.operators.quantiles import approx_quantiles, exact_quantiles
 from claimlens.session import shared_root
 
 MEMBER = ("eg_nid", "person_id")
 COST_PROBS = (0.6, 0.8, 0.95, 0.98, 0.99)
+#: Diagnosis rows from which a bitmap of the wanted lines is worth its extra pass over them.
+KEY_FILTER_ROWS = 20_000_000
+#: Stands for an unknown service date.
+PLACEHOLDER_DATE = dt.date(1900, 1, 1)
 DIAGNOSIS_SLOTS = tuple(f"condition_{i}_source_value" for i in range(1, 5))
 
 # Cost tiers, cheapest first: (label, threshold column it must stay below).
@@ -232,15 +237,21 @@ def latest_members(lines: DataFrame) -> DataFrame:
     return lines.select(*MEMBER).distinct()
 
 
-def latest_period_diagnoses(lines: DataFrame, medical_diagnosis: DataFrame) -> DataFrame:
-    """Distinct (eg_nid, person_id, icd_code) over the diagnosis slots of latest-period lines."""
-    member_lines = lines.select("claim_line_id", *MEMBER).distinct()
-    codes = (
-        medical_diagnosis.select("claim_line_id", F.explode(F.array(*DIAGNOSIS_SLOTS)).alias("icd_code"))
-        .where(F.col("icd_code").isNotNull())
-        .distinct()
-    )
-    return codes.join(member_lines, "claim_line_id").select(*MEMBER, "icd_code").distinct()
+def latest_period_diagnoses(
+    lines: DataFrame, medical_diagnosis: DataFrame, filter_rows: int = KEY_FILTER_ROWS
+) -> DataFrame:
+    """Distinct (eg_nid, person_id, icd_code) over the diagnosis slots of latest-period lines.
+
+    Diagnoses are joined as delivered, one row for all slots of a line, and taken apart
+    afterwards.  From ``filter_rows`` diagnosis rows on, most of those of older lines are
+    left out before the join's shuffle.
+    """
+    member_lines = lines.select("claim_line_id", *MEMBER)
+    codes = F.filter(F.array(*DIAGNOSIS_SLOTS), lambda code: code.isNotNull())
+    diagnoses = medical_diagnosis.select("claim_line_id", codes.alias("codes")).where(F.size("codes") > 0)
+    if medical_diagnosis.count() >= filter_rows:  # answered by the files' footers
+        diagnoses = likely_among(diagnoses, member_lines.select("claim_line_id"), "claim_line_id")
+    return diagnoses.join(member_lines, "claim_line_id").select(*MEMBER, F.explode("codes").alias("icd_code")).distinct()
 
 
 def chronic_disease_count(members: DataFrame, diagnoses: DataFrame, dictionary_long: DataFrame) -> DataFrame:
@@ -258,6 +269,43 @@ def chronic_disease_count(members: DataFrame, diagnoses: DataFrame, dictionary_l
     return counted.withColumn("prevalence_tier", prevalence_tier(F.col("disease_count")))
 
 
+def disease_onsets(medical_cost: DataFrame, medical_diagnosis: DataFrame, dictionary_long: DataFrame) -> DataFrame:
+    """``eg_nid, person_id, disease, onset``: each member's first service with a diagnosis of each chronic disease.
+
+    All years count.  A service without a date, or with the placeholder date, tells no onset.
+    """
+    codes = lookup_side(dictionary_long.select(F.col("code").alias("icd_code"), "disease").distinct())
+    diseases = (
+        medical_diagnosis.select("claim_line_id", F.explode(F.array_distinct(F.array(*DIAGNOSIS_SLOTS))).alias("icd_code"))
+        .join(codes, "icd_code")
+        .select("claim_line_id", "disease")
+    )
+    day = F.col("service_period_start_date")
+    lines = medical_cost.where(day.isNotNull() & (day != F.lit(PLACEHOLDER_DATE))).select("claim_line_id", *MEMBER, day.alias("day"))
+    return diseases.join(lines, "claim_line_id").groupBy(*MEMBER, "disease").agg(F.min("day").alias("onset"))
+
+
+def chronic_onset(onsets: DataFrame, periods: DataFrame, costs: DataFrame, months: int = 12) -> DataFrame:
+    """Per tenant and disease: members who have it, those new in the latest period and in the one before, and the cost of the new.
+
+    ``costs`` is each member's whole cost of the latest period, whatever it was for.
+    """
+    onset, end = F.col("onset"), F.col("period_end")
+    new = (onset > F.col("period_start")) & (onset <= end)
+    before = (onset > F.add_months(end, -2 * months)) & (onset <= F.col("period_start"))
+    dated = onsets.join(periods, "eg_nid").select(*MEMBER, "disease", new.alias("new"), before.alias("before"))
+    return (
+        dated.join(costs.select(*MEMBER, "cost"), list(MEMBER), "left")
+        .groupBy("eg_nid", "disease")
+        .agg(
+            F.count(F.lit(1)).alias("members"),
+            F.count_if("new").alias("new_members"),
+            F.count_if("before").alias("prior_new_members"),
+            F.coalesce(F.sum(F.when(F.col("new"), F.col("cost"))), F.lit(0)).cast("decimal(28,4)").alias("new_member_cost"),
+        )
+    )
+
+
 def prevalence_tier(count: Column) -> Column:
     tier = None
     for label, minimum in PREVALENCE_TIERS:

@@ -58,6 +58,15 @@ def member_query(name: str) -> str:
     return with_relations(sql_text(f"operators/member_sql/{name}.sql"), **relations)
 
 
+def drivers_query() -> str:
+    """Reference SQL of the cost-tier drivers, over cohort claims whose tenant is the text "tenant|member"."""
+    claims = sql_text("operators/cohort_claims.sql")
+    for table in ("medical_cost", "rx_drug_and_cost"):
+        claims = claims.replace(f"FROM {table}", f"FROM (SELECT * REPLACE (eg_nid || '|' || person_id AS eg_nid) FROM {table})")
+    relations = {r: sql_text(f"operators/member_sql/{r}.sql") for r in ("latest_periods", "member_cost", "cost_quantiles", "cost_tier")}
+    return with_relations(sql_text("operators/member_sql/cost_tier_drivers.sql"), member_cohort_claims=claims, **relations)
+
+
 def feed_query(name: str) -> str:
     """Reference SQL of a feed query, with the member spine and care-gap records defined before it."""
     relations = {"member_spine": sql_text("operators/member_sql/member_spine.sql")}

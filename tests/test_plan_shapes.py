@@ -18,6 +18,7 @@ JOBS = [
         "cohort_icd_level_1", "cohort_chronic", "cohort_drug_class", "cohort_age", "cohort_medical_provider",
         "top_spending", "surge", "emerging", "surge_monthly", "emerging_quarterly", "history_gate",
         "cohort_monthly_series", "leaderboard", "leaderboard_all_types", "cohort_insights_report", "dimension_sweep",
+        "claim_completion",
     )
 ] + [
     (members, name)
@@ -26,6 +27,7 @@ JOBS = [
         "member_cost", "cost_quantiles", "cost_quantiles_approx", "cost_tier", "chronic_disease_count",
         "non_chronic_members", "latest_period_diagnoses", "code_prefix_match", "trigger_conditions", "trigger_count",
         "utilization_counts", "total_utilized", "member_claims_union", "eligible_tenants",
+        "chronic_onset", "cost_tier_drivers",
     )
 ] + [
     (feeds, name) for name in ("adherence_payload_parse", "adherence_by_plan_year", "caregap_details", "caregaps_by_plan_year")
@@ -52,3 +54,15 @@ def test_plan_has_no_single_task_or_python_step(spark, data_dir, module, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     found = [node for node in FORBIDDEN if node in plan]
     assert not found, f"{name}: {found}"
+
+
+def test_each_side_of_the_diagnosis_join_is_shuffled_once(spark, data_dir):
+    df = members.latest_period_diagnoses(spark, os.path.join(data_dir, "sf0.001"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = df.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert plan.count("Exchange hashpartitioning(claim_line_id") == 2
+    assert plan.count("Exchange hashpartitioning") == 3  # and the result's distinct
