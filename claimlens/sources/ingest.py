@@ -16,7 +16,8 @@ types differ.  Instead:
 4. A file whose footer fails, whose columns cannot be cast at all, or with a
    value that does not convert, is left out and listed in the rejects table;
    no row of a good file is lost.  Only files whose types drift are searched for such
-   values; all others are read once and joined with nothing.  Zero-length files hold no rows and are
+   values: their converted rows are staged in the shared folder, so they too are read once.
+   All others are joined with nothing.  Zero-length files hold no rows and are
    skipped by the listing itself.
 """
 
@@ -24,14 +25,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimlens.session import job_folder
+
 REJECTS = T.StructType([T.StructField("path", T.StringType()), T.StructField("reason", T.StringType())])
 _FOOTERS = "path string, schema string, error string"
 
@@ -66,11 +70,39 @@ def footers(spark: SparkSession, path: str) -> DataFrame:
     return footers_of(list_files(spark, path))
 
 
+def listed_path(path: Column) -> Column:
+    """A file path as listings give it, with one form for local files."""
+    return F.regexp_replace(path, "^file:/+", "file:/")
+
+
+def row_file() -> Column:
+    """The file of a row, as listings name it: row metadata escapes spaces and other signs."""
+    return listed_path(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))))
+
+
+#: Bytes read from a file's end at first; footers of very wide tables take a second read.
+FOOTER_BYTES = 1 << 16
+
+
+def footer_bytes(handle: BinaryIO) -> bytes:
+    """The end of an open file with all of its Parquet footer, if it has one."""
+    size = handle.seek(0, 2)
+    handle.seek(max(0, size - FOOTER_BYTES))
+    tail = handle.read()
+    # A footer ends with its length and four marks.
+    wanted = int.from_bytes(tail[-8:-4], "little") + 8
+    if len(tail) < wanted <= size and tail[-4:] == b"PAR1":
+        handle.seek(size - wanted)
+        tail = handle.read()
+    return tail
+
+
 def footers_of(files: DataFrame) -> DataFrame:
     """(path, schema, error) of the files named in the ``path`` column of ``files``.
 
-    Only a file that is no Parquet gets an error; a file system that cannot be
-    reached fails the job, so that good files are never taken for bad ones.
+    Only bytes that are no Parquet footer make an error.  They are read before they are
+    judged: a file that cannot be read fails the job, so that a broken connection never
+    makes a good file a reject.
     """
 
     def read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -86,11 +118,12 @@ def footers_of(files: DataFrame) -> DataFrame:
             for file_path in batch["path"]:
                 fs, inner = pafs.FileSystem.from_uri(arrow_uri(file_path))
                 with fs.open_input_file(inner) as handle:
-                    try:
-                        schema = pq.read_schema(handle)
-                        out.append((file_path, json.dumps([[f.name, str(f.type)] for f in schema]), None))
-                    except (pa.ArrowException, OSError) as err:
-                        out.append((file_path, None, f"{type(err).__name__}: {err}"[:500]))
+                    tail = footer_bytes(handle)
+                try:
+                    schema = pq.read_schema(pa.BufferReader(tail))
+                    out.append((file_path, json.dumps([[f.name, str(f.type)] for f in schema]), None))
+                except (pa.ArrowException, OSError) as err:
+                    out.append((file_path, None, f"{type(err).__name__}: {err}"[:500]))
             yield pd.DataFrame(out, columns=["path", "schema", "error"])
 
     return files.select("path").mapInPandas(read_footers, _FOOTERS)
@@ -113,7 +146,7 @@ def _conform(group: DataFrame, declared: T.StructType) -> tuple[DataFrame, bool]
             cols.append(cast.alias(f.name))
             failure = F.col(f.name).isNotNull() & cast.isNull()
             failed = failure if failed is None else failed | failure
-    file = F.col("_metadata.file_path").alias("_file")
+    file = row_file().alias("_file")
     return group.select(*cols, (F.lit(False) if failed is None else failed).alias("_failed"), file), failed is not None
 
 
@@ -133,7 +166,7 @@ def ingest_files(
     does.
     """
     found = (footers_of(files) if files is not None else footers(spark, path)).cache()
-    rejects = found.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
+    rejects = found.where(F.col("error").isNotNull()).select(listed_path(F.col("path")).alias("path"), F.col("error").alias("reason"))
     groups = (
         found.where(F.col("error").isNull())
         .groupBy("schema")
@@ -151,7 +184,10 @@ def ingest_files(
     if bad_groups:
         rejects = rejects.unionByName(spark.createDataFrame(bad_groups, REJECTS))
     if drifted:
-        rows = reduce(DataFrame.unionByName, drifted)
+        # Staged, so that each drifted file is read once: for its rows and for the values that fail.
+        staging = job_folder(spark, "drifted_rows")
+        reduce(DataFrame.unionByName, drifted).write.parquet(staging)
+        rows = spark.read.parquet(staging)
         bad_files = rows.where("_failed").select("_file").distinct()
         reason = F.lit("values that do not convert to the declared types").alias("reason")
         rejects = rejects.unionByName(bad_files.select(F.col("_file").alias("path"), reason))

@@ -98,3 +98,23 @@ def test_scan_family_for_chosen_tenants(spark, scratch):
     rows, rejects = scan_family(spark, root, "medical_diagnosis", tenants=["T2", "T4"])
     assert sorted((r.claim_line_id, r.eg_nid) for r in rows.collect()) == [("d", "T2"), ("e", "T4")]
     assert rejects.count() == 0
+
+
+def test_tenants_and_rejects_keep_their_names(spark, scratch):
+    root = os.path.join(scratch, "deliveries")
+    good = pa.table({"claim_line_id": ["a"], "service_period_start_date": ["2025-02-03"]})
+    bad = pa.table({"claim_line_id": ["b"], "service_period_start_date": ["no day"]})
+    for tenant in ("A B", "C+D", "E%20F", "Gé"):
+        _write(root, delivery_name(tenant, 2025, 1, "medical_diagnosis"), good)
+        _write(root, delivery_name(tenant, 2025, 2, "medical_diagnosis"), bad)
+        broken = os.path.join(root, delivery_name(tenant, 2025, 3, "medical_diagnosis"))
+        with open(broken, "wb") as handle:
+            handle.write(b"made-up bytes that are no Parquet file")
+    rows, rejects = scan_family(spark, root, "medical_diagnosis")
+    assert sorted(r.eg_nid for r in rows.collect()) == ["A B", "C+D", "E%20F", "Gé"]
+    expected = {
+        "file:" + os.path.join(root, delivery_name(tenant, 2025, month, "medical_diagnosis"))
+        for tenant in ("A B", "C+D", "E%20F", "Gé")
+        for month in (2, 3)
+    }
+    assert {r.path for r in rejects.collect()} == expected

@@ -7,12 +7,13 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from claimlens.operators import cohorts as C
 from claimlens.operators import spend
 from claimlens.schemas import RX_DRUG_AND_COST
-from claimlens.sources.ingest import ingest_files
+from claimlens.sources.ingest import FOOTER_BYTES, footer_bytes, footers_of, ingest_files
 from claimlens.sources.tables import Tables
 
 
@@ -73,3 +74,18 @@ def test_tenants_do_not_affect_each_other(spark, data_dir):
             return df.where(F.col("eg_nid") == tenant) if "eg_nid" in df.columns else df
 
     assert _top(C.cohort_claims(OneTenant())) == everyone
+
+
+def test_a_file_that_cannot_be_read_fails_the_job(spark, scratch):
+    files = spark.createDataFrame([(f"file:{scratch}/gone.parquet",)], "path string")
+    with pytest.raises(Exception, match="gone.parquet"):
+        footers_of(files).collect()
+
+
+def test_footers_longer_than_the_first_read(tmp_path):
+    path = str(tmp_path / "wide.parquet")
+    pq.write_table(pa.table({f"a_column_with_a_long_name_{i}": [i] for i in range(3000)}), path)
+    with open(path, "rb") as handle:
+        tail = footer_bytes(handle)
+    assert FOOTER_BYTES < len(tail)
+    assert len(pq.read_schema(pa.BufferReader(tail)).names) == 3000
