@@ -7,9 +7,10 @@ from pyspark.sql import types as T
 
 from claimlens.functions.text import parse_label_list, status_kept
 from claimlens.plans.current_lines import CurrentLines
+from claimlens.plans.refresh import CohortRefresh, refresh_by_month
 from claimlens.schemas import CLAIM_FILES, MEDICAL_COST, RX_DRUG_AND_COST
 from claimlens.session import job_folder
-from claimlens.sources.held_files import loaded_column, named_files, rejected_files
+from claimlens.sources.held_files import loaded_rows, named_files, rejected_files
 from claimlens.sources.ingest import ingest_files
 from claimlens.sources.tables import Tables, table_path
 
@@ -105,7 +106,7 @@ def delivery_reconciliation(spark, base_dir):
 
     loaded, stored = None, None
     for family, day in dated.items():
-        from_files = totals(loaded_column(files, family, "total_paid_amount"), ["file_path"], "file")
+        from_files = totals(loaded_rows(files, family, ["total_paid_amount"]), ["file_path"], "file")
         month = F.trunc(day, "month").alias("month")
         rows = getattr(tables, family).select("eg_nid", F.lit(family).alias("family"), month, "total_paid_amount")
         in_table = totals(rows, key, "table")
@@ -135,3 +136,14 @@ def delivery_reconciliation(spark, base_dir):
         F.coalesce("table_paid", F.lit(0)).cast("decimal(28,4)").alias("table_paid"),
         (table_rows - F.col("file_rows")).alias("missing_rows"),
     )
+
+
+def delivery_refresh(spark, base_dir, table: str | None = None, k: int = 3):
+    """Take in the delivered claim files month by month and return every employer's top cohorts after each month.
+
+    ``table`` is the folder in which earlier calls keep their ledger, rows and lists; files
+    that it knows are not opened again.
+    """
+    refresh = CohortRefresh(spark, table or job_folder(spark, "delivery_refresh"), k)
+    refresh_by_month(delivered_files(spark, base_dir), refresh)
+    return refresh.lists()

@@ -15,7 +15,7 @@ read it batch by batch from memory.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, datetime, time
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimlens.schemas import TABLES
@@ -99,29 +100,35 @@ def conformed(column: pa.Array, kind: pa.DataType) -> pa.Array:
     return pa.array(map(convert, coded.dictionary.to_pylist()), kind).take(coded.indices)
 
 
-def _batches(content: bytes, declared: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The declared columns of a file; raises ``ValueError`` if it is no complete Parquet file."""
+def conformed_file(content: bytes | None, declared: pa.Schema) -> tuple[list[pa.RecordBatch], list[str] | None]:
+    """A file's rows in the declared schema, and the sorted names of columns with a value that does not convert.
+
+    The names are None for a file that is no complete Parquet file.  Missing columns are null.
+    """
+    found, out = set(), []
     try:
-        file = pq.ParquetFile(pa.BufferReader(content))
-        yield from file.iter_batches(columns=[name for name in file.schema_arrow.names if name in declared.names])
-    except (pa.ArrowException, OSError) as fault:
-        raise ValueError(str(fault)) from fault
+        file = pq.ParquetFile(pa.BufferReader(content or b""))
+        for batch in file.iter_batches(columns=[name for name in file.schema_arrow.names if name in declared.names]):
+            columns = []
+            for field in declared:
+                if field.name not in batch.schema.names:
+                    columns.append(pa.nulls(batch.num_rows, field.type))
+                    continue
+                delivered = batch.column(field.name)
+                columns.append(conformed(delivered, field.type))
+                if columns[-1].null_count > delivered.null_count:
+                    found.add(field.name)
+            out.append(pa.RecordBatch.from_arrays(columns, schema=declared))
+    except (pa.ArrowException, OSError):
+        return [], None
+    return out, sorted(found)
 
 
-def bad_columns(content: bytes | None, declared: pa.Schema) -> list[str] | None:
-    """Sorted names of the columns with a value that does not convert; None for an unreadable file."""
-    found = set()
-    batches = _batches(content or b"", declared)
-    while True:
-        try:
-            batch = next(batches, None)
-        except ValueError:
-            return None
-        if batch is None:
-            return sorted(found)
-        for name, column in zip(batch.schema.names, batch.columns, strict=True):
-            if conformed(column, declared.field(name).type).null_count > column.null_count:
-                found.add(name)
+def _one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Rows as Python values, so that only one file's content at a time is copied."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield tuple(column[k].as_py() for column in batch.columns)
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
@@ -129,35 +136,35 @@ def rejected_files(files: DataFrame) -> DataFrame:
     declared = {family: to_arrow_schema(TABLES[family]) for family in FAMILIES}
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for path, tenant, family, content in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                bad = bad_columns(content, declared[family])
-                if bad != []:
-                    rows.append((path, tenant, family, "unreadable" if bad is None else "unconvertible", bad or []))
-            names = [field.split()[0] for field in REJECTS.split(", ")]
-            kinds = [pa.string()] * 4 + [pa.list_(pa.string())]
-            columns = zip(*rows, strict=True) if rows else [[]] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+        names = [field.split()[0] for field in REJECTS.split(", ")]
+        kinds = [pa.string()] * 4 + [pa.list_(pa.string())]
+        for path, tenant, family, content in _one_by_one(batches):
+            _, bad = conformed_file(content, declared[family])
+            if bad != []:
+                row = (path, tenant, family, "unreadable" if bad is None else "unconvertible", bad or [])
+                yield pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(row, kinds, strict=True)], names)
 
     return named_files(files).select("file_path", "eg_nid", "family", "content").mapInArrow(judge, REJECTS)
 
 
-def loaded_column(files: DataFrame, family: str, column: str) -> DataFrame:
-    """``(file_path, <column>)`` for every row of the family's files that can be loaded; a missing column is NULL."""
+def loaded_rows(files: DataFrame, family: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """``file_path`` and the family's declared columns, or some of them, for every row of its files that can be loaded.
+
+    A file is decoded once, to judge it and to load it.  ``eg_nid`` comes from the path.
+    """
     declared = to_arrow_schema(TABLES[family])
-    kind = declared.field(column).type
+    names = [name for name in declared.names if columns is None or name in columns]
 
     def load(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if bad_columns(content, declared) != []:
-                    continue
-                for rows in pq.ParquetFile(pa.BufferReader(content)).iter_batches():
-                    known = column in rows.schema.names
-                    values = conformed(rows.column(column), kind) if known else pa.nulls(rows.num_rows, kind)
-                    paths = pa.array([path]).take(pa.array([0] * rows.num_rows, pa.int32()))
-                    yield pa.RecordBatch.from_arrays([paths, values], ["file_path", column])
-
-    of_family = named_files(files).where(F.col("family") == family).select("file_path", "content")
-    return of_family.mapInArrow(load, f"file_path string, {column} {TABLES[family][column].dataType.simpleString()}")
+        for path, tenant, content in _one_by_one(batches):
+            loaded, bad = conformed_file(content, declared)
+            for rows in loaded if bad == [] else []:
+                held = {name: rows.column(name) for name in names}
+                if "eg_nid" in held:
+                    held["eg_nid"] = pa.repeat(pa.scalar(tenant, pa.string()), rows.num_rows)
+                paths = pa.repeat(pa.scalar(path, pa.string()), rows.num_rows)
+                yield pa.RecordBatch.from_arrays([paths, *held.values()], ["file_path", *held])
+
+    schema = T.StructType([T.StructField("file_path", T.StringType()), *(TABLES[family][name] for name in names)])
+    of_family = named_files(files).where(F.col("family") == family).select("file_path", "eg_nid", "content")
+    return of_family.mapInArrow(load, schema)
