@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from claimlens.operators import drivers
+from claimlens.operators import drivers, episodes
 from claimlens.operators import members as M
+from claimlens.plans.current_lines import newest_values
 from claimlens.sources.tables import Tables
 
 
@@ -90,6 +91,15 @@ def cost_tier_drivers(spark, base_dir, k: int = 10):
     return drivers.cost_tier_drivers(drivers.member_cohort_claims(latest.t), tiers, latest.periods, k)
 
 
+def inpatient_episodes(spark, base_dir):
+    """Each member's hospital stays: readmission within 30 days, and the cost of the stay and of the 90 days after it."""
+    t = Tables(spark, base_dir)
+    dated = ["service_period_start_date", "service_period_end_date"]
+    lines = newest_values(t.medical_cost, "claim_line_id", [*M.MEMBER, "claim_id", "admission_flag", *dated, "total_paid_amount"])
+    fills = newest_values(t.rx_drug_and_cost, "claim_id", [*M.MEMBER, "fill_date", "total_paid_amount"])
+    return episodes.inpatient_episodes(M.stored(lines), fills)
+
+
 def chronic_onset(spark, base_dir):
     """Per tenant and chronic disease, the members first diagnosed in the latest year and the year before, and what the new ones cost."""
     latest = _Latest(spark, base_dir)

@@ -10,6 +10,8 @@ decide from the measured size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +54,25 @@ def likely_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     byte = F.expr(f"CAST(conv(hex(substring(_bits, CAST((_place % {BITMAP_ROW_BITS}) div 8 + 1 AS int), 1)), 16, 10) AS int)")
     found = F.getbit(byte, (F.col("_place") % 8).cast("int")) == 1
     return placed.join(F.broadcast(bitmap), "_bitmap_row").where(found).select(rows.columns)
+
+
+def interval_join(
+    events: DataFrame, periods: DataFrame, keys: Sequence[str], day: str, first: str, last: str, bin_days: int = 64
+) -> DataFrame:
+    """Each event with every period of the same ``keys`` that holds its ``day``, first and last day included.
+
+    Periods may overlap and be of any length.  They are entered in every bin of ``bin_days``
+    days that they touch, and meet the events there by equality, so neither side is compared
+    with all rows of the other.  NULL keys and dates match nothing.
+    """
+
+    def bin_of(column: str) -> Column:
+        return F.floor(F.unix_date(column) / bin_days)
+
+    binned = periods.where(F.col(first) <= F.col(last)).withColumn("_bin", F.explode(F.sequence(bin_of(first), bin_of(last))))
+    return (
+        events.withColumn("_bin", bin_of(day))
+        .join(binned, [*keys, "_bin"])
+        .where(F.col(day).between(F.col(first), F.col(last)))
+        .drop("_bin")
+    )

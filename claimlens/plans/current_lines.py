@@ -15,6 +15,7 @@ entered changes nothing, so it can be repeated safely.  One delivery is folded i
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,16 +34,21 @@ ROWS_PER_PART = 2_000_000
 _DELIVERIES = "delivery string, number int, parts int, part int, run string"
 
 
-def line_states(rows: DataFrame) -> DataFrame:
+def line_states(rows: DataFrame, key: str = LINE, values: Sequence[str] = VALUES) -> DataFrame:
     """Each delivered row as the state of its line: a ``(at, value)`` pair for every known value, and a count of one."""
-    known = [F.when(F.col(c).isNotNull(), F.struct(F.col(LOADED).alias("at"), F.col(c).alias("value"))).alias(c) for c in VALUES]
-    return rows.select(LINE, *known, LOADED, F.lit(1).cast("long").alias("deliveries"))
+    known = [F.when(F.col(c).isNotNull(), F.struct(F.col(LOADED).alias("at"), F.col(c).alias("value"))).alias(c) for c in values]
+    return rows.select(key, *known, LOADED, F.lit(1).cast("long").alias("deliveries"))
 
 
-def fold(states: DataFrame) -> DataFrame:
+def fold(states: DataFrame, key: str = LINE) -> DataFrame:
     """One state for each line: the newest pair of each column, the larger value where times are equal."""
-    newest = [F.max(c).alias(c) for c in (*VALUES, LOADED)]
-    return states.groupBy(LINE).agg(*newest, F.sum("deliveries").alias("deliveries"))
+    newest = [F.max(c).alias(c) for c in states.columns if c not in (key, "deliveries")]
+    return states.groupBy(key).agg(*newest, F.sum("deliveries").alias("deliveries"))
+
+
+def newest_values(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """``key`` and the newest known value of each of the ``values``, without a stored table."""
+    return fold(line_states(rows, key, values), key).select(key, *(F.col(c)["value"].alias(c) for c in values))
 
 
 def current_lines(states: DataFrame) -> DataFrame:

@@ -67,6 +67,12 @@ def drivers_query() -> str:
     return with_relations(sql_text("operators/member_sql/cost_tier_drivers.sql"), member_cohort_claims=claims, **relations)
 
 
+def episodes_query() -> str:
+    """Reference SQL of the hospital stays, over the current claim lines."""
+    current = sql_text("jobs/sql/medical_claim_current.sql").replace("benefit_amount", "benifit_amount")
+    return with_relations(sql_text("operators/member_sql/inpatient_episodes.sql"), medical_claim_current=current)
+
+
 def feed_query(name: str) -> str:
     """Reference SQL of a feed query, with the member spine and care-gap records defined before it."""
     relations = {"member_spine": sql_text("operators/member_sql/member_spine.sql")}

@@ -27,7 +27,7 @@ JOBS = [
         "member_cost", "cost_quantiles", "cost_quantiles_approx", "cost_tier", "chronic_disease_count",
         "non_chronic_members", "latest_period_diagnoses", "code_prefix_match", "trigger_conditions", "trigger_count",
         "utilization_counts", "total_utilized", "member_claims_union", "eligible_tenants",
-        "chronic_onset", "cost_tier_drivers",
+        "chronic_onset", "cost_tier_drivers", "inpatient_episodes",
     )
 ] + [
     (feeds, name) for name in ("adherence_payload_parse", "adherence_by_plan_year", "caregap_details", "caregaps_by_plan_year")
