@@ -19,9 +19,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm.documents import stored, whole_text
+from claimlens.llm.documents import remembered, stored, whole_text
 from claimlens.session import job_folder
 
+LEAST_BUCKETS = 16
+#: Texts for which a new index has one bucket; about 80 MB.
+BUCKET_TEXTS = 1_000_000
+
 
 def normalised(text: Column) -> Column:
     """Lower-case A-Z only; pure ASCII texts take the fast path of ``lower``."""
@@ -37,14 +41,14 @@ def digest(text: Column) -> Column:
 
 
 class DigestIndex:
-    """A digest table at ``path``; opening an existing path continues it."""
+    """A digest table under ``path``; opening an existing path continues it, with the buckets it was made with."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64) -> None:
-        self.spark, self.buckets = spark, buckets
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
+        self.spark, self.buckets = spark, remembered(spark, f"{path}/settings", "buckets", buckets, LEAST_BUCKETS)
         self.table = f"digest_index_{uuid.uuid4().hex}"
         spark.sql(
             f"CREATE TABLE {self.table} (digest STRING, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'"
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}/entries'"
         )
 
     def entries(self) -> DataFrame:
@@ -70,13 +74,14 @@ def exact_groups(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Add ``docs`` to the index and say for every row which document stands for its text.
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256``.  ``group_size`` counts
-    the delivery's rows with the text.  The last join has one row per digest on one
-    side, so a digest that a third of all rows share is split by adaptive execution.
+    the delivery's rows with the text.  The last join has one row per digest on one side,
+    stored first: it deals out both sides itself, so adaptive execution can split a
+    digest that a third of all rows share.
     """
     digests = document_digests(docs)
     index.append(digests)
     sizes = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
-    groups = sizes.join(index.entries(), "digest")
+    groups = stored(sizes.join(index.entries(), "digest"), "digest_groups")
     return digests.join(groups, "digest").select(
         "doc_id",
         "keep_id",
@@ -100,6 +105,6 @@ def unique_documents(docs: DataFrame, index: DigestIndex) -> DataFrame:
     return rows.join(keep, ["digest", "id"], "left_semi").dropDuplicates(["digest", "id"]).select("row.*")
 
 
-def new_index(spark: SparkSession, buckets: int = 64) -> DigestIndex:
-    """An empty index in the shared folder."""
-    return DigestIndex(spark, job_folder(spark, "digest_index"), buckets)
+def new_index(spark: SparkSession, expected_texts: int = 0) -> DigestIndex:
+    """An empty index in the shared folder, with buckets for ``expected_texts``."""
+    return DigestIndex(spark, job_folder(spark, "digest_index"), max(LEAST_BUCKETS, -(-expected_texts // BUCKET_TEXTS)))

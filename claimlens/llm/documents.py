@@ -49,3 +49,20 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = job_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remembered(spark: SparkSession, path: str, name: str, value: int | None, default: int) -> int:
+    """An index's setting, stored under ``path`` when the index is new.
+
+    A reopened index keeps the value it was made with; asking for another is an error.
+    """
+    schema = "name string, value long"
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    held = spark.read.schema(schema).parquet(path).where(F.col("name") == name).first()
+    if held is None:
+        chosen = default if value is None else value
+        spark.createDataFrame([(name, chosen)], schema).write.mode("append").parquet(path)
+        return chosen
+    if value not in (None, held.value):
+        raise ValueError(f"the index was made with {name} = {held.value}, not {value}")
+    return held.value

@@ -84,7 +84,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which document stands for each text, ignoring the case of A-Z."""
-    return digest_index.exact_groups(read_documents(spark, base_dir), digest_index.new_index(spark))
+    docs = read_documents(spark, base_dir)
+    return digest_index.exact_groups(docs, digest_index.new_index(spark, docs.count()))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Incremental, reversible removal of lines that many documents share.
 
-The index keeps one exact reference for each (line, document) in an append-only table:
-adding documents appends +1, deleting them appends -1, so every change can be undone.
-Lines are dealt to shards by their digest; each shard has cuckoo filters of the lines
-that are alive in it.  New lines are first held against their shard's filters, and only
-those that may be known are looked up in the reference table.
+The index says of each (line, document) whether the document has the line now.  The
+reference table is append-only: +1 where a document gains a line, -1 where it loses one,
+and nothing where a delivery or a deletion changes nothing, so a document delivered twice
+and deleted once is gone, and deleting one that was never there does no harm.
+
+Lines are dealt to shards, each with cuckoo filters of the lines that some document has.
+New lines are first held against their shard's filters, and only those that may be known
+are looked up in the reference table.  When the lines outgrow the shards, the filters are
+built anew from the table with more of them, so what one task holds stays bounded.
 
 A line's key is the line without white space at its ends, A-Z lower-cased; keys shorter
 than ``min_chars`` code points are never dropped.  A key found in ``min_docs`` documents or
@@ -20,15 +24,17 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm.documents import slices, stored, texts
+from claimlens.llm.documents import remembered, slices, stored, texts
 from claimlens.session import job_folder
 
 MIN_CHARS = 20
 MIN_DOCS = 3
-SHARDS = 64
+#: Distinct lines that a shard is made for; it may hold twice as many before the shards are dealt anew.
+SHARD_LINES = 250_000
+LEAST_SHARDS = 16
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -119,48 +125,76 @@ class CuckooFilter:
                 break
 
 
-def document_lines(docs: DataFrame, min_chars: int = MIN_CHARS, shards: int = SHARDS) -> DataFrame:
-    """``(shard, line, doc_id)``: the digest of each line long enough, once for each row."""
+def document_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """``(line, doc_id)``: the digest of each line long enough, once for each row."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, bodies in slices(batches):
             found = [{line_key(line, min_chars) for line in body.split(b"\n")} - {None} for body in bodies]
             lines = [line for held in found for line in held]
             owners = [doc_id for doc_id, held in zip(ids, found, strict=True) for _ in held]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([line[15] % shards for line in lines], pa.int32()),
-                    pa.array(lines, pa.binary()),
-                    pa.array(owners, pa.int64()),
-                ],
-                ["shard", "line", "doc_id"],
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(lines, pa.binary()), pa.array(owners, pa.int64())], ["line", "doc_id"])
 
-    return texts(docs).mapInArrow(run, "shard int, line binary, doc_id long")
+    return texts(docs).mapInArrow(run, "line binary, doc_id long")
+
+
+def _same_reference(a: DataFrame, b: DataFrame) -> Column:
+    return (a["line"] == b["line"]) & a["doc_id"].eqNullSafe(b["doc_id"])
 
 
 class LineIndex:
     """References and filters under ``path``; opening an existing path continues it."""
 
-    REFERENCES = "shard int, line binary, doc_id long, change int"
-    FILTERS = "shard int, version long, filter binary"
+    REFERENCES = "line binary, doc_id long, change int"
+    #: ``shards`` is how many there were; rows with fewer than the most are out of date.
+    FILTERS = "shards long, shard long, version long, n_lines long, filter binary"
 
-    def __init__(self, spark: SparkSession, path: str, shards: int = SHARDS, min_chars: int = MIN_CHARS) -> None:
-        self.spark, self.path, self.shards, self.min_chars = spark, path, shards, min_chars
+    def __init__(
+        self, spark: SparkSession, path: str, min_chars: int | None = None, shard_lines: int = SHARD_LINES
+    ) -> None:
+        self.spark, self.path, self.shard_lines = spark, path, shard_lines
+        self.min_chars = remembered(spark, f"{path}/settings", "min_chars", min_chars, MIN_CHARS)
         for name, schema in (("references", self.REFERENCES), ("filters", self.FILTERS)):
             spark.createDataFrame([], schema).write.mode("append").parquet(f"{path}/{name}")
 
-    def references(self) -> DataFrame:
-        """Every change ever made: +1 for a line added with a document, -1 for one deleted."""
+    def changes(self) -> DataFrame:
+        """Every change ever made: +1 for a line that a document gained, -1 for one it lost."""
         return self.spark.read.schema(self.REFERENCES).parquet(f"{self.path}/references")
 
-    def _filters(self) -> DataFrame:
-        """The latest filters of each shard."""
-        rows = self.spark.read.schema(self.FILTERS).parquet(f"{self.path}/filters")
-        return rows.groupBy("shard").agg(F.max_by("filter", "version").alias("filter"), F.max("version").alias("version"))
+    def references(self, lines: DataFrame | None = None) -> DataFrame:
+        """``(line, doc_id)`` of every line that a document has now, or of those among ``lines (line)``."""
+        changes = self.changes() if lines is None else self.changes().join(lines.select("line"), "line", "left_semi")
+        return changes.groupBy("line", "doc_id").agg(F.sum("change").alias("n")).where("n > 0").drop("n")
+
+    def _filter_rows(self) -> DataFrame:
+        return self.spark.read.schema(self.FILTERS).parquet(f"{self.path}/filters")
 
-    def _maybe_alive(self, lines: DataFrame) -> DataFrame:
-        """Those of distinct ``lines (shard, line)`` that their shard's filters may hold.
+    def _filters(self, shards: int) -> DataFrame:
+        """The latest filters of each of ``shards`` shards."""
+        latest = F.max_by(F.struct("version", "n_lines", "filter"), "version").alias("latest")
+        return self._filter_rows().where(F.col("shards") == shards).groupBy("shard").agg(latest).select("shard", "latest.*")
+
+    def shards(self) -> int:
+        """How many shards the index has; 0 before the first line."""
+        return self._filter_rows().agg(F.max("shards")).first()[0] or 0
+
+    @staticmethod
+    def _dealt(lines: DataFrame, shards: int) -> DataFrame:
+        return lines.select(F.pmod(F.xxhash64("line"), F.lit(shards)).alias("shard"), "line")
+
+    def _room_for(self, new_lines: int) -> int:
+        """The number of shards, after making more if ``new_lines`` would crowd those there are."""
+        shards = self.shards()
+        held = self._filters(shards).agg(F.sum("n_lines")).first()[0] or 0
+        if shards and held + new_lines <= 2 * self.shard_lines * shards:
+            return shards
+        more = max(LEAST_SHARDS, 2 * shards, -(-(held + new_lines) // self.shard_lines))
+        if held:
+            self._change_filters(self.references().select("line").distinct(), more, insert=True)
+        return more
+
+    def _maybe_known(self, lines: DataFrame, shards: int) -> DataFrame:
+        """Those of distinct ``lines (line)`` that their shard's filters may hold.
 
         A line counts once here, however many documents have it.
         """
@@ -171,66 +205,58 @@ class LineIndex:
                 return lines.select(["line"]).slice(0, 0)
             return lines.select(["line"]).filter(pa.array(CuckooFilter(held.column("filter")[0].as_py()).contains(digests)))
 
-        by_shard = self._filters().groupBy("shard")
-        return lines.groupBy("shard").cogroup(by_shard).applyInArrow(probe, "line binary")
+        by_shard = self._filters(shards).groupBy("shard")
+        return self._dealt(lines, shards).groupBy("shard").cogroup(by_shard).applyInArrow(probe, "line binary")
 
-    def _change_filters(self, lines: DataFrame, insert: bool) -> None:
-        """Insert distinct ``lines (shard, line)`` that have come alive, or delete those that no document has now."""
+    def _change_filters(self, lines: DataFrame, shards: int, insert: bool) -> None:
+        """Insert distinct ``lines (line)`` that no document had before, or delete those that none has now."""
 
         def change(key: tuple, lines: pa.Table, held: pa.Table) -> pa.Table:
             filters = CuckooFilter(held.column("filter")[0].as_py() if held.num_rows else b"")
-            version = held.column("version")[0].as_py() + 1 if held.num_rows else 0
+            version, n_lines = (held.column(name)[0].as_py() if held.num_rows else 0 for name in ("version", "n_lines"))
             digests = lines.column("line").to_pylist()
             if digests:
                 (filters.insert if insert else filters.delete)(digests)
-            return pa.table(
-                {
-                    "shard": pa.array([key[0].as_py()], pa.int32()),
-                    "version": pa.array([version], pa.int64()),
-                    "filter": pa.array([filters.to_bytes()], pa.binary()),
-                }
-            )
+            n_lines += len(digests) if insert else -len(digests)
+            row = {"shards": shards, "shard": key[0].as_py(), "version": version + 1, "n_lines": n_lines}
+            return pa.Table.from_pylist([{**row, "filter": filters.to_bytes()}])
 
-        by_shard = self._filters().groupBy("shard")
-        changed = stored(lines.groupBy("shard").cogroup(by_shard).applyInArrow(change, self.FILTERS), "line_filters")
+        by_shard = self._filters(shards).groupBy("shard")
+        dealt = self._dealt(lines, shards).groupBy("shard")
+        changed = stored(dealt.cogroup(by_shard).applyInArrow(change, self.FILTERS), "line_filters")
         changed.write.mode("append").parquet(f"{self.path}/filters")
 
-    def _append(self, lines: DataFrame, change: int) -> None:
-        lines.select("shard", "line", "doc_id", F.lit(change).alias("change")).write.mode("append").parquet(
-            f"{self.path}/references"
-        )
+    def _append(self, references: DataFrame, change: int) -> None:
+        changes = references.select("line", "doc_id", F.lit(change).alias("change"))
+        changes.write.mode("append").parquet(f"{self.path}/references")
 
     def insert(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Add documents.
+        """Add documents; what the index already has of them stays as it is.
 
         Returns their ``(line, doc_id)`` and, for each of the lines, ``(line, n_docs, keeper)``
         over the whole index; ``keeper`` is the largest id of a document that has the line.
         """
-        lines = stored(document_lines(docs, self.min_chars, self.shards).distinct(), "document_lines")
+        lines = stored(document_lines(docs, self.min_chars).distinct(), "document_lines")
         summary = (F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("keeper"))
-        own = stored(lines.groupBy("shard", "line").agg(*summary), "line_counts")
-        asked = self._maybe_alive(own.select("shard", "line"))
-        before = stored(self._alive(self.references().join(asked, "line", "left_semi")), "earlier_lines")
-        self._change_filters(own.select("shard", "line").join(before, "line", "left_anti"), insert=True)
-        again = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("line") == F.col("own_line"))
-        others = before.join(lines.select(F.col("line").alias("own_line"), F.col("doc_id").alias("own_id")), again, "left_anti")
-        self._append(lines, 1)
-        both = own.select("line", "n_docs", "keeper").union(others.groupBy("line").agg(*summary))
+        own = stored(lines.groupBy("line").agg(*summary), "line_counts")
+        shards = self._room_for(own.count())
+        before = stored(self.references(self._maybe_known(own.select("line"), shards)), "earlier_lines")
+        # Filters first: a line that they hold and no document has costs a look-up, the other way round it would be missed.
+        self._change_filters(own.select("line").join(before, "line", "left_anti"), shards, insert=True)
+        self._append(lines.join(before, _same_reference(lines, before), "left_anti"), 1)
+        others = before.join(lines, _same_reference(before, lines), "left_anti")
+        both = own.union(others.groupBy("line").agg(*summary))
         counts = both.groupBy("line").agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
-        return lines.select("line", "doc_id"), counts
+        return lines, counts
 
     def delete(self, docs: DataFrame) -> None:
-        """Take documents out again; ``docs`` are the rows that were inserted."""
-        lines = stored(document_lines(docs, self.min_chars, self.shards).distinct(), "document_lines")
-        self._append(lines, -1)
-        touched = lines.select("shard", "line").distinct()
-        alive = self._alive(self.references().join(touched.select("line"), "line", "left_semi"))
-        self._change_filters(touched.join(alive, "line", "left_anti"), insert=False)
-
-    @staticmethod
-    def _alive(references: DataFrame) -> DataFrame:
-        """``(line, doc_id)`` of references that were added more often than deleted."""
-        return references.groupBy("line", "doc_id").agg(F.sum("change").alias("n")).where("n > 0").drop("n")
+        """Take the lines of ``docs`` out of the documents with their ids; lines they do not have are passed over."""
+        lines = stored(document_lines(docs, self.min_chars).distinct(), "document_lines")
+        before = stored(self.references(lines.select("line").distinct()), "earlier_lines")
+        lost = stored(before.join(lines, _same_reference(before, lines), "left_semi"), "lost_lines")
+        left = before.join(lost, _same_reference(before, lost), "left_anti")
+        self._append(lost, -1)
+        self._change_filters(lost.select("line").distinct().join(left, "line", "left_anti"), self.shards(), insert=False)
 
 
 def drop_shared_lines(docs: DataFrame, index: LineIndex, min_docs: int = MIN_DOCS) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re._constants as ops
 import re._parser as parser
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
@@ -24,6 +25,9 @@ from claimlens.llm.documents import stored, whole_text
 
 #: Alternatives of literal text followed through an expression before it is cut.
 MOST_LITERALS = 64
+SPANS = "array<struct<from:int,order:int,to:int,kind:string>>"
+#: Code points of the blocks into which a text is cut for masking.
+BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -138,30 +142,43 @@ def _lengths(parts: Column) -> Column:
     return F.transform(parts, lambda part: F.char_length(part))
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it; ``combine`` is associative.
+
+    Every pass looks back twice as far as the one before, so an array of n values takes
+    log2(n) passes and is never copied value by value.
+    """
+
+    def look_back(held: Column, power: Column) -> Column:
+        step = F.pow(F.lit(2), power).cast("int")
+        return F.transform(held, lambda value, i: F.when(i >= step, combine(value, F.get(held, i - step))).otherwise(value))
+
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + F.lit(1))).cast("int"))
+    return F.aggregate(passes, values, look_back)
+
+
 def rule_spans(text: Column, rule: Rule, order: int) -> Column:
     """Array of ``(from, order, to, kind)`` for a rule's matches in ``text``."""
     pattern = F.lit(rule.pattern)
-    none = F.expr("CAST(array() AS array<struct<from:int,order:int,to:int,kind:string>>)")
+    none = F.expr(f"CAST(array() AS {SPANS})")
     # The texts between matches and the matches themselves alternate: their lengths give all positions.
-    steps = F.arrays_zip(
-        _lengths(F.split(text, rule.pattern, -1)).alias("gap"),
-        _lengths(F.regexp_extract_all(text, pattern, F.lit(0))).alias("size"),
+    sizes = _lengths(F.regexp_extract_all(text, pattern, F.lit(0)))
+    steps = F.zip_with(_lengths(F.split(text, rule.pattern, -1)), sizes, lambda gap, size: gap + F.coalesce(size, F.lit(0)))
+    matches = F.arrays_zip(
+        running(steps, lambda a, b: a + b).alias("to"),
+        sizes.alias("size"),
         _lengths(F.regexp_extract_all(text, pattern, F.lit(rule.group))).alias("judged"),
     )
-
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + part["gap"]
-        end = begin + F.coalesce(part["size"], F.lit(0))
-        span = F.struct(
-            begin.alias("from"), F.lit(order).alias("order"), end.alias("to"), F.lit(rule.kind).alias("kind")
-        )
-        found = F.when(part["judged"] >= rule.least, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
-
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(F.regexp_like(text, pattern), F.aggregate(steps, start, step, lambda state: state["found"])).otherwise(
-        none
+    spans = F.transform(
+        F.filter(matches, lambda match: match["judged"] >= rule.least),
+        lambda match: F.struct(
+            (match["to"] - match["size"]).alias("from"),
+            F.lit(order).alias("order"),
+            match["to"].alias("to"),
+            F.lit(rule.kind).alias("kind"),
+        ),
     )
+    return F.when(F.regexp_like(text, pattern), spans).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
@@ -179,8 +196,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
         else F.when(F.array_contains("kinds", rule.kind), rule_spans(F.col("text"), rule, order))
         for order, rule in enumerate(rules)
     ]
-    nothing = F.expr("CAST(array() AS array<struct<from:int,order:int,to:int,kind:string>>)")
-    return rows.select("row", F.array_sort(F.concat(*(F.coalesce(s, nothing) for s in spans))).alias("spans"))
+    nothing = F.expr(f"CAST(array() AS {SPANS})")
+    return rows.select("row", F.sort_array(F.concat(*(F.coalesce(s, nothing) for s in spans))).alias("spans"))
 
 
 def listed(spans: Column) -> Column:
@@ -204,20 +221,37 @@ def secret_report(docs: DataFrame) -> DataFrame:
     )
 
 
-def mask_secrets(docs: DataFrame, mask: str = "<secret>") -> DataFrame:
-    """``docs`` with every span replaced by ``mask``; overlapping spans become one."""
+def masked_text(text: Column, spans: Column, mask: str) -> Column:
+    """``text`` with ``mask`` for each of ``spans``; time grows with the text, however many there are.
+
+    Finding a place in a long text means counting from its start, so it is cut into blocks first.
+    """
 
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(F.col("row.text"), state["at"] + 1, span["from"] - state["at"])
-        out = F.when(span["from"] >= state["at"], F.concat(state["out"], before, F.lit(mask))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["to"]).alias("at"), out.alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate(
-        "spans",
-        start,
-        step,
-        lambda state: F.concat(state["out"], F.substring(F.col("row.text"), state["at"] + 1, F.lit(2**31 - 1))),
+    def between(blocks: Column, begin: Column, end: Column) -> Column:
+        first, last = F.floor(begin / BLOCK).cast("int"), F.floor(end / BLOCK).cast("int")
+        return F.substring(F.array_join(F.slice(blocks, first + 1, last - first + 1), ""), begin % BLOCK + 1, end - begin)
+
+    def fill(held: Column) -> Column:
+        ends = held["ends"]
+        gaps = F.transform(
+            held["spans"],
+            lambda span, i: F.struct(F.when(i > 0, F.get(ends, i - 1)).otherwise(0).alias("begin"), span["from"].alias("end")),
+        )
+        last = F.struct(F.element_at(ends, -1).alias("begin"), held["size"].alias("end"))
+        kept = F.concat(F.filter(gaps, lambda gap: gap["begin"] <= gap["end"]), F.array(last))
+        return F.array_join(F.transform(kept, lambda gap: between(held["blocks"], gap["begin"], gap["end"])), mask)
+
+    # An array of one value: the function sees blocks and ends worked out once, not once for each span.
+    held = F.struct(
+        spans.alias("spans"),
+        running(F.transform(spans, lambda span: span["to"]), F.greatest).alias("ends"),
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)).alias("blocks"),
+        F.char_length(text).alias("size"),
     )
-    text = F.when(F.size("spans") > 0, masked).otherwise(F.col("row.text"))
+    return F.transform(F.array(held), fill)[0]
+
+
+def mask_secrets(docs: DataFrame, mask: str = "<secret>") -> DataFrame:
+    """``docs`` with every span replaced by ``mask``; overlapping spans become one."""
+    text = F.when(F.size("spans") > 0, masked_text(F.col("row.text"), F.col("spans"), mask)).otherwise(F.col("row.text"))
     return find_secrets(docs).select(F.col("row").withField("text", text).alias("row")).select("row.*")
