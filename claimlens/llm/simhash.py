@@ -6,7 +6,8 @@ in their 64-bit hash.  Fingerprints are linked when they differ in at most
 are cut into segments: two linked fingerprints differ in at most
 ``max_bits // segments`` bits of some segment.  Each fingerprint is entered under
 every value of that small Hamming ball, for each segment, and whoever meets an owner
-of the value there is verified over all 64 bits.
+of the value there is verified over all 64 bits.  Where too many would meet, as when much
+of a corpus shares boilerplate, they are dealt out by the same rule over the other bits.
 
 Texts without words have fingerprint zero and are linked like any other.  Exact
 copies share one fingerprint and are compared once.  Within a meeting place only a
@@ -31,6 +32,8 @@ from claimlens.llm.documents import slices, stored, texts, whole_text
 HASH_SEED = 42
 #: Meeting places with more fingerprints than this are searched outward from their members.
 SMALL_GROUP = 8
+#: A segment value that so many fingerprints own makes its meeting places crowded.
+CROWDED = 20_000
 #: Rows of sorted meeting places that are compared at a time.
 CHUNK_ROWS = 500_000
 
@@ -77,23 +80,23 @@ def _segments(count: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
+def _ball(width: int, radius: int) -> list[int]:
+    """Every number of ``width`` bits with at most ``radius`` of them set."""
+    return [sum(1 << bit for bit in bits) for size in range(radius + 1) for bits in combinations(range(width), size)]
+
+
 def _meeting_places(prints: DataFrame, max_bits: int, segments: int) -> DataFrame:
     """``(segment, value, fingerprint)``: each fingerprint under the Hamming ball of each of its segments."""
-    balls = [
-        (number, first, (1 << width) - 1, sum(1 << bit for bit in flipped))
-        for number, (first, width) in enumerate(_segments(segments))
-        for size in range(max_bits // segments + 1)
-        for flipped in combinations(range(width), size)
-    ]
     ball = F.array(
         *(
             F.struct(
                 F.lit(number).cast("byte").alias("segment"),
                 F.lit(first).alias("first"),
-                F.lit(mask).cast("long").alias("mask"),
+                F.lit((1 << width) - 1).cast("long").alias("mask"),
                 F.lit(flip).cast("long").alias("flip"),
             )
-            for number, first, mask, flip in balls
+            for number, (first, width) in enumerate(_segments(segments))
+            for flip in _ball(width, max_bits // segments)
         )
     )
     return prints.select("fingerprint", F.explode(ball).alias("p")).select(
@@ -103,6 +106,44 @@ def _meeting_places(prints: DataFrame, max_bits: int, segments: int) -> DataFram
     )
 
 
+def _crowded_places(prints: DataFrame, max_bits: int, segments: int, crowded: int) -> DataFrame:
+    """``(segment, value)`` of the places near a segment value that ``crowded`` fingerprints or more own."""
+    bounds = _segments(segments)
+    own = F.array(*(F.expr(f"shiftrightunsigned(fingerprint, {first}) & {(1 << width) - 1}") for first, width in bounds))
+    owned = prints.select(F.posexplode(own).alias("segment", "value")).groupBy("segment", "value").count()
+    balls = F.array(*(F.array(*(F.lit(flip).cast("long") for flip in _ball(width, max_bits // segments))) for _, width in bounds))
+    near = owned.where(F.col("count") >= crowded).select("segment", "value", F.explode(F.get(balls, F.col("segment"))).alias("flip"))
+    return near.select(F.col("segment").cast("byte").alias("segment"), F.expr("value ^ flip").alias("value")).distinct()
+
+
+def _dealt_out(places: DataFrame, crowded: DataFrame, max_bits: int, segments: int) -> DataFrame:
+    """``places`` with a column ``part``; fingerprints of a ``crowded`` place that may be linked share a part of it.
+
+    The bits beside the place's segment are cut into segments again, and each fingerprint
+    is entered under the Hamming ball of each.  Elsewhere the only part is 0.
+    """
+    bounds = _segments(segments)
+    width = (64 - max(width for _, width in bounds)) // segments
+    after = F.get(F.array(*(F.lit((first + width) % 64) for first, width in bounds)), F.col("segment").cast("int"))
+    parts = F.array(
+        *(
+            F.struct(F.lit(number).cast("long").alias("number"), F.lit(flip).cast("long").alias("flip"))
+            for number in range(segments)
+            for flip in _ball(width, max_bits // segments)
+        )
+    )
+    marked = places.join(crowded.withColumn("split", F.lit(True)), ["segment", "value"], "left")
+    turned = marked.withColumn("after", after).withColumn(
+        "others", F.expr("shiftrightunsigned(fingerprint, after) | shiftleft(fingerprint, 64 - after)")
+    )
+    part = F.expr(
+        f"1 + p.number + {segments} * ((shiftrightunsigned(others, CAST(p.number * {width} AS int)) & {(1 << width) - 1}) ^ p.flip)"
+    )
+    split = turned.where("split").select("segment", "value", "fingerprint", F.explode(parts).alias("p"), "others")
+    whole = marked.where("split IS NULL").select("segment", "value", "fingerprint", F.lit(0).cast("long").alias("part"))
+    return whole.union(split.select("segment", "value", "fingerprint", part.alias("part")))
+
+
 def _search_outward(prints: np.ndarray, owner: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Spanning links of one meeting place; whoever is reached leaves the search."""
     while len(prints) > 1:
@@ -118,15 +159,17 @@ def _search_outward(prints: np.ndarray, owner: np.ndarray, max_bits: int) -> Ite
 
 
 def _links(
-    segment: np.ndarray, value: np.ndarray, prints: np.ndarray, max_bits: int, segments: int
+    segment: np.ndarray, value: np.ndarray, part: np.ndarray, prints: np.ndarray, max_bits: int, segments: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Verified links within meeting places; rows are sorted by (segment, value)."""
+    """Verified links within meeting places; rows are sorted by (segment, value, part)."""
     owner = np.zeros(len(prints), bool)
     for number, (first, width) in enumerate(_segments(segments)):
         mask = np.uint64((1 << width) - 1)
         own = ((prints >> np.uint64(first)) & mask) == value.astype(np.uint64)
         owner |= (segment == number) & own
-    starts = np.flatnonzero(np.r_[True, (value[1:] != value[:-1]) | (segment[1:] != segment[:-1])])
+    starts = np.flatnonzero(
+        np.r_[True, (value[1:] != value[:-1]) | (segment[1:] != segment[:-1]) | (part[1:] != part[:-1])]
+    )
     sizes = np.diff(np.r_[starts, len(prints)])
     left, right = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
     small = np.repeat(sizes <= SMALL_GROUP, sizes)
@@ -145,7 +188,7 @@ def _links(
     return np.concatenate(left), np.concatenate(right)
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int, segments: int = 3) -> DataFrame:
+def fingerprint_links(prints: DataFrame, max_bits: int, segments: int = 3, crowded: int = CROWDED) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct ``prints (fingerprint)`` within ``max_bits`` bits.
 
     Three segments suit up to some hundred million distinct fingerprints; beyond
@@ -156,17 +199,17 @@ def fingerprint_links(prints: DataFrame, max_bits: int, segments: int = 3) -> Da
         held: list[pa.RecordBatch] = []
 
         def verified(table: pa.Table) -> pa.RecordBatch:
-            columns = [table.column(i).to_numpy() for i in range(3)]
-            a, b = _links(columns[0], columns[1], columns[2].astype(np.int64).view(np.uint64), max_bits, segments)
+            segment, value, part, held_prints = (table.column(name).to_numpy() for name in columns)
+            a, b = _links(segment, value, part, held_prints.astype(np.int64).view(np.uint64), max_bits, segments)
             return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
         for batch in batches:
             held.append(batch)
             if sum(b.num_rows for b in held) >= CHUNK_ROWS:
                 table = pa.Table.from_batches(held)
-                segment, value = table.column(0).to_numpy(), table.column(1).to_numpy()
+                place = [table.column(name).to_numpy() for name in columns[:-1]]
                 # The last meeting place may go on in the next batch.
-                ended = np.flatnonzero((segment != segment[-1]) | (value != value[-1]))
+                ended = np.flatnonzero(np.any([part != part[-1] for part in place], axis=0))
                 if len(ended):
                     cut = int(ended[-1]) + 1
                     yield verified(table.slice(0, cut))
@@ -175,9 +218,14 @@ def fingerprint_links(prints: DataFrame, max_bits: int, segments: int = 3) -> Da
             yield verified(pa.Table.from_batches(held))
 
     places = _meeting_places(prints, max_bits, segments)
-    return (
-        places.repartition("segment", "value").sortWithinPartitions("segment", "value").mapInArrow(search, "a long, b long")
-    )
+    full = stored(_crowded_places(prints, max_bits, segments, crowded), "crowded_places")
+    if full.isEmpty():
+        places = places.withColumn("part", F.lit(0).cast("long"))
+    else:
+        places = _dealt_out(places, full, max_bits, segments)
+    columns = ["segment", "value", "part", "fingerprint"]
+    by_place = places.select(columns).repartition("segment", "value", "part").sortWithinPartitions("segment", "value", "part")
+    return by_place.mapInArrow(search, "a long, b long")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, segments: int) -> DataFrame:
