@@ -9,18 +9,19 @@ Each source is projected to the columns that define it and de-duplicated on
 exactly those columns before it is joined, which is what removes
 re-delivered rows.  A claim line with several labels counts in full for each.
 
-Plan shape: dimensions that share a source table are labelled in one scan
-(an ``explode`` of ``(dimension, label)`` pairs), de-duplicated together and
-joined to their cost side once.  Both sides of each join are hash-partitioned
-on the join key *before* their ``distinct``, so each side is shuffled exactly
-once and the sort-merge join needs no further exchange.
+Plan shape: dimensions that share a source table are labelled in one scan,
+and a row carries all its labels in one array until its costs are known, so
+that no row crosses the network or is sorted once per label.  Both sides of
+each join are hash-partitioned on the join key and sorted *before* copies are
+dropped, so each side is shuffled and sorted exactly once: the copies lie next
+to each other, and the sort-merge join needs no further exchange or sort.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.dates import age_bracket
@@ -58,31 +59,40 @@ EXCLUDED_LEVEL_2 = "persons encountering health services for examinations"
 # The cohort that a missing label falls into.
 MISSING_LABEL = "None"
 
-_PAIR = "struct<dimension:string,label:string>"
+# Between the dimension and the label of an entry; no dimension contains it.
+_MARK = ":"
 
 
-def _pair(dimension: str, label: Column) -> Column:
-    return F.struct(F.lit(dimension).alias("dimension"), label.cast("string").alias("label"))
+def _entry(dimension: str, label: Column) -> Column:
+    """A dimension and its label in one string; a missing label leaves the dimension alone."""
+    return F.coalesce(F.concat(F.lit(dimension + _MARK), label.cast("string")), F.lit(dimension))
 
 
 def _one(dimension: str, label: Column, keep: Column | None = None) -> Column:
-    """A zero- or one-item array of (dimension, label)."""
-    arr = F.array(_pair(dimension, label))
-    if keep is None:
-        return arr
-    return F.when(keep, arr).otherwise(F.array().cast(f"array<{_PAIR}>"))
+    """A zero- or one-item array of entries."""
+    entry = F.array(_entry(dimension, label))
+    return entry if keep is None else F.when(keep, entry).otherwise(F.array().cast("array<string>"))
 
 
-def _labels(pairs: list[Column]) -> Column:
-    return F.explode(pairs[0] if len(pairs) == 1 else F.concat(*pairs))
+def _labels(entries: list[Column]) -> Column:
+    return (entries[0] if len(entries) == 1 else F.concat(*entries)).alias("labels")
 
 
 def _wanted(dimensions: Iterable[str], group: tuple[str, ...]) -> list[str]:
     return [d for d in group if d in set(dimensions)]
 
 
-def _cohort_name() -> Column:
-    return F.coalesce(F.col("label"), F.lit(MISSING_LABEL)).alias("cohort_name")
+def _once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each combination of ``keys``, with every entry of its rows' ``labels``, if they have any, once.
+
+    Rows are dealt out by the first key and sorted; a combination's rows are then merged as they pass.
+    """
+    group = Window.partitionBy(*keys).orderBy(keys[0])
+    dealt = rows.repartition(keys[0])
+    if "labels" in rows.columns:
+        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        dealt = dealt.withColumn("labels", F.array_distinct(F.flatten(F.collect_set("labels").over(whole))))
+    return dealt.withColumn("_copy", F.row_number().over(group)).where("_copy = 1").drop("_copy")
 
 
 # ---------------------------------------------------------------- cost sides
@@ -90,82 +100,67 @@ def _cohort_name() -> Column:
 
 def line_costs(medical_cost: DataFrame) -> DataFrame:
     """LC: distinct (claim_line_id, eg_nid, benifit_amount); no status test."""
-    return (
-        medical_cost.select("claim_line_id", "eg_nid", "benifit_amount")
-        .repartition("claim_line_id")
-        .distinct()
-    )
+    keys = ("claim_line_id", "eg_nid", "benifit_amount")
+    return _once(medical_cost.where(F.col("claim_line_id").isNotNull()).select(*keys), keys)
 
 
 def claim_costs(medical_cost: DataFrame) -> DataFrame:
     """CC: distinct (claim_id, eg_nid, claim_status, benifit_amount, start date) of kept statuses."""
-    return (
-        medical_cost.where(status_kept(F.col("claim_status")))
-        .select("claim_id", "eg_nid", "claim_status", "benifit_amount", "service_period_start_date")
-        .repartition("claim_id")
-        .distinct()
-    )
+    keys = ("claim_id", "eg_nid", "claim_status", "benifit_amount", "service_period_start_date")
+    return _once(medical_cost.where(status_kept(F.col("claim_status"))).select(*keys), keys)
 
 
 def rx_costs(rx_drug_and_cost: DataFrame) -> DataFrame:
     """RC: distinct (claim_id, eg_nid, paid_amount, paid_date)."""
-    return (
-        rx_drug_and_cost.select("claim_id", "eg_nid", "paid_amount", "paid_date")
-        .repartition("claim_id")
-        .distinct()
-    )
+    keys = ("claim_id", "eg_nid", "paid_amount", "paid_date")
+    return _once(rx_drug_and_cost.select(*keys), keys)
 
 
 # ------------------------------------------------------------- label sides
 
 
 def diagnosis_labels(medical_diagnosis: DataFrame, dimensions: Iterable[str] = DIAGNOSIS_DIMENSIONS) -> DataFrame:
-    """(claim_line_id, claim_status, claim_date, dimension, label) of the diagnosis dimensions."""
+    """(claim_line_id, claim_status, claim_date, labels) with the labels of the diagnosis dimensions."""
     dims = _wanted(dimensions, DIAGNOSIS_DIMENSIONS)
-    pairs = []
+    entries = []
     if "icd_level_1" in dims:
         l1 = F.col("condition_1_level1_desc")
-        pairs.append(_one("icd_level_1", l1, ~F.coalesce(l1 == EXCLUDED_LEVEL_1, F.lit(False))))
+        entries.append(_one("icd_level_1", l1, ~F.coalesce(l1 == EXCLUDED_LEVEL_1, F.lit(False))))
     if "icd_level_2" in dims:
         l2 = F.col("condition_1_level2_desc")
-        pairs.append(_one("icd_level_2", l2, ~F.coalesce(normalized(l2) == EXCLUDED_LEVEL_2, F.lit(False))))
+        entries.append(_one("icd_level_2", l2, ~F.coalesce(normalized(l2) == EXCLUDED_LEVEL_2, F.lit(False))))
     if "chronic" in dims:
-        items = parse_label_list(F.col("chronic_disease__1"))
-        pairs.append(F.transform(items, lambda x: _pair("chronic", x)))
+        entries.append(F.transform(parse_label_list(F.col("chronic_disease__1")), lambda x: _entry("chronic", x)))
     if "trigger" in dims:
         t = F.col("trigger_level2_1")
-        pairs.append(_one("trigger", t, t.isNotNull() & (t != MISSING_LABEL)))
+        entries.append(_one("trigger", t, t.isNotNull() & (t != MISSING_LABEL)))
     return medical_diagnosis.where(status_kept(F.col("claim_status"))).select(
-        "claim_line_id",
-        "claim_status",
-        F.col("service_period_start_date").alias("claim_date"),
-        _labels(pairs).alias("pair"),
-    ).select("claim_line_id", "claim_status", "claim_date", "pair.dimension", "pair.label")
+        "claim_line_id", "claim_status", F.col("service_period_start_date").alias("claim_date"), _labels(entries)
+    )
 
 
 def procedure_labels(medical_procedure: DataFrame) -> DataFrame:
-    """(claim_line_id, claim_status, claim_date, 'procedure', type_of_service)."""
+    """(claim_line_id, claim_status, claim_date, labels) with the type of service."""
     return medical_procedure.where(status_kept(F.col("claim_status"))).select(
         "claim_line_id",
         "claim_status",
         F.col("service_period_start_date").alias("claim_date"),
-        F.lit("procedure").alias("dimension"),
-        F.col("type_of_service").alias("label"),
+        _labels([_one("procedure", F.col("type_of_service"))]),
     )
 
 
+# ------------------------------------------------------------ labelled claims
+#
+# Each builder returns (eg_nid, claim_date, claim_amount, labels).
+
+
 def line_cohorts(
     medical_diagnosis: DataFrame | None,
     medical_procedure: DataFrame | None,
     medical_cost: DataFrame,
     dimensions: Iterable[str] = LINE_DIMENSIONS,
-    costs: DataFrame | None = None,
 ) -> DataFrame:
-    """Diagnosis and procedure cohorts: distinct labelled lines joined to LC on claim_line_id.
-
-    ``costs`` is LC when the caller already has it partitioned by line (see
-    :func:`cost_lines`); otherwise it is computed from ``medical_cost``.
-    """
+    """Diagnosis and procedure labels: distinct labelled lines joined to LC on claim_line_id."""
     dims = _wanted(dimensions, LINE_DIMENSIONS)
     parts = []
     if medical_diagnosis is not None and any(d in DIAGNOSIS_DIMENSIONS for d in dims):
@@ -175,132 +170,64 @@ def line_cohorts(
     labels = parts[0]
     for p in parts[1:]:
         labels = labels.unionByName(p)
-    labels = labels.repartition("claim_line_id").distinct()
-    costs = line_costs(medical_cost) if costs is None else costs
-    return labels.join(costs, "claim_line_id").select(
-        "eg_nid",
-        "dimension",
-        _cohort_name(),
-        "claim_date",
-        F.col("benifit_amount").alias("claim_amount"),
+    labels = _once(labels.where(F.size("labels") > 0), ("claim_line_id", "claim_status", "claim_date"))
+    return labels.join(line_costs(medical_cost), "claim_line_id").select(
+        "eg_nid", "claim_date", F.col("benifit_amount").alias("claim_amount"), "labels"
     )
 
 
-# The pseudo-dimension that carries a line's cost through the shared line shuffle.
-COST_ROW = "_line_cost"
+def member_labels(medical_cost: DataFrame, dimensions: Iterable[str] = MEMBER_DIMENSIONS) -> DataFrame:
+    """Facility, age, gender and relationship labels, straight from the cost lines (no join).
 
-_ROW = "struct<dimension:string,label:string,claim_status:string,claim_date:date>"
-
-
-def cost_lines(medical_cost: DataFrame, dimensions: Iterable[str] = MEMBER_DIMENSIONS) -> DataFrame:
-    """Cost lines shuffled once by claim_line_id, carrying the LC rows and the member-dimension labels.
-
-    Each line yields one cost row (dimension ``COST_ROW``, no status test,
-    status and date left NULL so that its distinct is exactly LC's) and one
-    row per requested member dimension when its status is kept.  A single
-    ``distinct`` over the result serves both LC and the member cohorts, so
-    the largest table crosses the network once for both.
+    A line's age entry holds the birth date, so two birth dates in one bracket stay two rows.
     """
     dims = _wanted(dimensions, MEMBER_DIMENSIONS)
-    kept = status_kept(F.col("claim_status"))
-    status, start = F.col("claim_status"), F.col("service_period_start_date")
-
-    def row(dimension: str, label: Column, keep: Column) -> Column:
-        entry = F.struct(
-            F.lit(dimension).alias("dimension"),
-            label.cast("string").alias("label"),
-            status.alias("claim_status"),
-            start.alias("claim_date"),
-        )
-        return F.when(keep, F.array(entry)).otherwise(F.array().cast(f"array<{_ROW}>"))
-
-    cost_row = F.struct(
-        F.lit(COST_ROW).alias("dimension"),
-        F.lit(None).cast("string").alias("label"),
-        F.lit(None).cast("string").alias("claim_status"),
-        F.lit(None).cast("date").alias("claim_date"),
-    )
-    rows = [F.when(F.col("has_line"), F.array(cost_row)).otherwise(F.array().cast(f"array<{_ROW}>"))]
+    entries = []
     if "facility" in dims:
-        rows.append(row("facility", F.col("pos_desc"), kept))
+        entries.append(_one("facility", F.col("pos_desc")))
     if "age" in dims:
-        rows.append(row("age", F.col("date_of_birth"), kept & F.col("date_of_birth").isNotNull()))
+        entries.append(_one("age", F.col("date_of_birth"), F.col("date_of_birth").isNotNull()))
     if "gender" in dims:
-        rows.append(row("gender", F.col("gender_source_value"), kept))
+        entries.append(_one("gender", F.col("gender_source_value")))
     if "relationship" in dims:
-        rows.append(row("relationship", F.col("relationship_desc"), kept))
-    # A row without a line id has no LC row but keeps its member cohorts.  It gets
-    # a key from the columns that every one of its output rows carries, so copies
-    # still meet and such rows spread over all tasks.  With a key that is never
-    # NULL the line join adds no filter of its own, so this subtree is the same
-    # for both consumers and Spark reuses one exchange.
+        entries.append(_one("relationship", F.col("relationship_desc")))
+    # A row without a line id gets a key from the columns that its copies share, so
+    # copies still meet and such rows spread over all tasks.
     stand_in = F.xxhash64("eg_nid", "benifit_amount", "claim_status", "service_period_start_date").cast("string")
-    shuffled = medical_cost.select(
+    lines = medical_cost.where(status_kept(F.col("claim_status"))).select(
         F.coalesce("claim_line_id", stand_in).alias("claim_line_id"),
         F.col("claim_line_id").isNotNull().alias("has_line"),
         "eg_nid",
-        "benifit_amount",
         "claim_status",
-        "service_period_start_date",
-        "date_of_birth",
-        "gender_source_value",
-        "relationship_desc",
-        "pos_desc",
-    ).repartition("claim_line_id")
-    return (
-        shuffled.select("claim_line_id", "has_line", "eg_nid", "benifit_amount", F.explode(F.concat(*rows)).alias("r"))
-        .select("claim_line_id", "has_line", "eg_nid", "benifit_amount", "r.*")
-        .distinct()
-    )
-
-
-def line_costs_of(lines: DataFrame) -> DataFrame:
-    """LC from :func:`cost_lines`: distinct (claim_line_id, eg_nid, benifit_amount), still partitioned by line."""
-    return lines.where(F.col("dimension") == COST_ROW).select("claim_line_id", "eg_nid", "benifit_amount")
-
-
-def member_cohorts_of(lines: DataFrame) -> DataFrame:
-    """Facility, age, gender and relationship cohort claims from :func:`cost_lines`.
-
-    The age cohort is de-duplicated on the birth date and bracketed after,
-    so two birth dates in one bracket stay two rows.
-    """
-    labelled = lines.where(F.col("dimension") != COST_ROW)
-    name = F.when(
-        F.col("dimension") == "age", age_bracket(F.col("claim_date"), F.col("label").cast("date"))
-    ).otherwise(F.coalesce(F.col("label"), F.lit(MISSING_LABEL)))
-    return labelled.select(
-        "eg_nid", "dimension", name.alias("cohort_name"), "claim_date", F.col("benifit_amount").alias("claim_amount")
+        F.col("service_period_start_date").alias("claim_date"),
+        F.col("benifit_amount").alias("claim_amount"),
+        _labels(entries),
     )
+    keys = [name for name in lines.columns if name != "labels"]
+    return _once(lines.where(F.size("labels") > 0), keys).select("eg_nid", "claim_date", "claim_amount", "labels")
 
 
 def member_cohorts(medical_cost: DataFrame, dimensions: Iterable[str] = MEMBER_DIMENSIONS) -> DataFrame:
-    """Facility, age, gender and relationship cohorts, straight from the cost lines (no join)."""
-    return member_cohorts_of(cost_lines(medical_cost, dimensions))
+    """Facility, age, gender and relationship cohort claims."""
+    return cohort_rows(member_labels(medical_cost, dimensions))
 
 
 def provider_cohorts(
     medical_provider: DataFrame, medical_cost: DataFrame, dimensions: Iterable[str] = PROVIDER_DIMENSIONS
 ) -> DataFrame:
-    """Provider and speciality cohorts: distinct (claim_id, label) joined to CC on claim_id."""
+    """Provider and speciality labels: distinct (claim_id, label) joined to CC on claim_id."""
     dims = _wanted(dimensions, PROVIDER_DIMENSIONS)
-    pairs = []
+    entries = []
     if "medical_provider" in dims:
-        pairs.append(_one("medical_provider", F.col("provider_name")))
+        entries.append(_one("medical_provider", F.col("provider_name")))
     if "speciality" in dims:
-        pairs.append(_one("speciality", F.col("provider_speciality_desc")))
-    labels = (
-        medical_provider.select("claim_id", _labels(pairs).alias("pair"))
-        .select("claim_id", "pair.dimension", "pair.label")
-        .repartition("claim_id")
-        .distinct()
-    )
+        entries.append(_one("speciality", F.col("provider_speciality_desc")))
+    labels = _once(medical_provider.select("claim_id", _labels(entries)), ("claim_id",))
     return labels.join(claim_costs(medical_cost), "claim_id").select(
         "eg_nid",
-        "dimension",
-        _cohort_name(),
         F.col("service_period_start_date").alias("claim_date"),
         F.col("benifit_amount").alias("claim_amount"),
+        "labels",
     )
 
 
@@ -310,42 +237,30 @@ def rx_cohorts(
     rx_drug_and_cost: DataFrame,
     dimensions: Iterable[str] = RX_DIMENSIONS,
 ) -> DataFrame:
-    """Drug-class and prescriber cohorts: distinct labelled claims joined to RC on claim_id."""
+    """Drug-class and prescriber labels: distinct labelled claims joined to RC on claim_id."""
     dims = _wanted(dimensions, RX_DIMENSIONS)
     parts = []
     if rx_diagnosis is not None and "drug_class" in dims:
+        classes = F.transform(parse_label_list(F.col("atc_level2_name")), lambda x: _entry("drug_class", x))
         parts.append(
-            rx_diagnosis.where(status_kept(F.col("claim_status"))).select(
-                "claim_id",
-                "claim_status",
-                F.lit("drug_class").alias("dimension"),
-                F.explode(parse_label_list(F.col("atc_level2_name"))).alias("label"),
-            )
+            rx_diagnosis.where(status_kept(F.col("claim_status"))).select("claim_id", "claim_status", _labels([classes]))
         )
     if rx_provider is not None and "prescriber" in dims:
+        prescriber = _one("prescriber", F.col("prescriber_name"))
         parts.append(
-            rx_provider.where(status_kept(F.col("claim_status"))).select(
-                "claim_id",
-                "claim_status",
-                F.lit("prescriber").alias("dimension"),
-                F.col("prescriber_name").alias("label"),
-            )
+            rx_provider.where(status_kept(F.col("claim_status"))).select("claim_id", "claim_status", _labels([prescriber]))
         )
     labels = parts[0]
     for p in parts[1:]:
         labels = labels.unionByName(p)
-    labels = labels.repartition("claim_id").distinct()
+    labels = _once(labels.where(F.size("labels") > 0), ("claim_id", "claim_status"))
     return labels.join(rx_costs(rx_drug_and_cost), "claim_id").select(
-        "eg_nid",
-        "dimension",
-        _cohort_name(),
-        F.col("paid_date").alias("claim_date"),
-        F.col("paid_amount").alias("claim_amount"),
+        "eg_nid", F.col("paid_date").alias("claim_date"), F.col("paid_amount").alias("claim_amount"), "labels"
     )
 
 
-def cohort_claims(tables, dimensions: Iterable[str] = DIMENSIONS) -> DataFrame:
-    """All cohort claims of the requested dimensions, tagged with tenant and dimension.
+def labelled_claims(tables, dimensions: Iterable[str] = DIMENSIONS) -> DataFrame:
+    """Claims with all their labels of the requested dimensions: (eg_nid, claim_date, claim_amount, labels).
 
     ``tables`` is anything with the claim tables as attributes (see
     :class:`claimlens.sources.tables.Tables`).  Only the sources that the
@@ -356,10 +271,7 @@ def cohort_claims(tables, dimensions: Iterable[str] = DIMENSIONS) -> DataFrame:
     if unknown:
         raise ValueError(f"unknown dimensions: {sorted(unknown)}")
     parts = []
-    needs_lines = any(d in LINE_DIMENSIONS for d in dims)
-    needs_members = any(d in MEMBER_DIMENSIONS for d in dims)
-    lines = cost_lines(tables.medical_cost, dims) if needs_lines and needs_members else None
-    if needs_lines:
+    if any(d in LINE_DIMENSIONS for d in dims):
         needs_dx = any(d in DIAGNOSIS_DIMENSIONS for d in dims)
         parts.append(
             line_cohorts(
@@ -367,11 +279,10 @@ def cohort_claims(tables, dimensions: Iterable[str] = DIMENSIONS) -> DataFrame:
                 tables.medical_procedure if "procedure" in dims else None,
                 tables.medical_cost,
                 dims,
-                costs=None if lines is None else line_costs_of(lines),
             )
         )
-    if needs_members:
-        parts.append(member_cohorts_of(lines if lines is not None else cost_lines(tables.medical_cost, dims)))
+    if any(d in MEMBER_DIMENSIONS for d in dims):
+        parts.append(member_labels(tables.medical_cost, dims))
     if any(d in PROVIDER_DIMENSIONS for d in dims):
         parts.append(provider_cohorts(tables.medical_provider, tables.medical_cost, dims))
     if any(d in RX_DIMENSIONS for d in dims):
@@ -389,6 +300,31 @@ def cohort_claims(tables, dimensions: Iterable[str] = DIMENSIONS) -> DataFrame:
     return out
 
 
+def cohort_rows(labelled: DataFrame) -> DataFrame:
+    """One cohort claim for each label of :func:`labelled_claims`."""
+    entry = F.col("entry")
+    dimension = F.substring_index(entry, _MARK, 1)
+    label = F.when(F.contains(entry, F.lit(_MARK)), F.substring(entry, F.length(dimension) + 2, F.length(entry)))
+    return (
+        labelled.select("eg_nid", F.explode("labels").alias("entry"), "claim_date", "claim_amount")
+        .select("eg_nid", dimension.alias("dimension"), label.alias("label"), "claim_date", "claim_amount")
+        .select(
+            "eg_nid",
+            "dimension",
+            F.when(F.col("dimension") == "age", age_bracket(F.col("claim_date"), F.col("label").cast("date")))
+            .otherwise(F.coalesce("label", F.lit(MISSING_LABEL)))
+            .alias("cohort_name"),
+            "claim_date",
+            "claim_amount",
+        )
+    )
+
+
+def cohort_claims(tables, dimensions: Iterable[str] = DIMENSIONS) -> DataFrame:
+    """All cohort claims of the requested dimensions, tagged with tenant and dimension."""
+    return cohort_rows(labelled_claims(tables, dimensions))
+
+
 def cohort(tables, dimension: str) -> DataFrame:
     """The cohort claims of one dimension, without the dimension column."""
     return cohort_claims(tables, [dimension]).drop("dimension")

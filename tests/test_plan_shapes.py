@@ -6,11 +6,16 @@ partition (an unpartitioned window, global sort or global aggregate) would
 all put claim-sized work on one task or outside the JVM.
 """
 
+import datetime as dt
 import os
 
 import pytest
 
 from claimlens.jobs import feeds, insights, members, profiles, text
+from claimlens.operators.cohorts import DIMENSIONS, cohort_claims, member_cohorts
+from claimlens.plans.insights import REPORT_DIMENSIONS
+from claimlens.schemas import MEDICAL_COST
+from claimlens.sources.tables import Tables
 
 JOBS = [
     (insights, name)
@@ -66,3 +71,26 @@ def test_each_side_of_the_diagnosis_join_is_shuffled_once(spark, data_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert plan.count("Exchange hashpartitioning(claim_line_id") == 2
     assert plan.count("Exchange hashpartitioning") == 3  # and the result's distinct
+
+
+@pytest.mark.parametrize("name", ["cohort_claims", "cohort_icd_level_1", "cohort_insights_report"])
+def test_labels_are_unfolded_after_the_joins(spark, data_dir, name):
+    """A claim crosses the network and is sorted once, however many labels it has."""
+    tables = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    dimensions = {"cohort_icd_level_1": ["icd_level_1"], "cohort_insights_report": REPORT_DIMENSIONS}.get(name, DIMENSIONS)
+    plan = cohort_claims(tables, dimensions)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan[: plan.index("Exchange")]
+    for below in plan.split("Exchange hashpartitioning")[1:]:
+        assert "Generate" not in below.split("Scan parquet")[0]
+    assert "HashAggregate" not in plan
+
+
+def test_copies_and_missing_labels_of_a_claim(spark):
+    """Made-up rows: copies count once, a missing label and the text None are two labels of one name."""
+    blank = dict.fromkeys(MEDICAL_COST.fieldNames())
+    day = dt.date(2025, 1, 2)
+    line = blank | {"claim_line_id": "L1", "claim_id": "C1", "eg_nid": "T", "service_period_start_date": day}
+    rows = [line | {"pos_desc": p, "surgical_flag": f} for p, f in ((None, "a"), (None, "b"), ("None", "a"), ("a:b", "a"), ("", "a"))]
+    cost = spark.createDataFrame([tuple(r[n] for n in MEDICAL_COST.fieldNames()) for r in rows], MEDICAL_COST)
+    found = member_cohorts(cost, ["facility"]).collect()
+    assert sorted(r.cohort_name for r in found) == ["", "None", "None", "a:b"]
