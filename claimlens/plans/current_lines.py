@@ -8,6 +8,7 @@ order, and a line's state is all that has to be kept of its history.
 Lines are stored by a hash of their id in ``parts``.  A delivery reads the parts that its
 lines fall into and writes them anew beside the old ones; other parts are not touched.  Only
 when that is done is the delivery entered in the list of who wrote each part last.
+A value known since the line's latest row is stored without a time of its own.
 A run that fails before leaves the table as it was, and a delivery of a name already
 entered changes nothing, so it can be repeated safely.  One delivery is folded in at a time.
 """
@@ -15,10 +16,10 @@ entered changes nothing, so it can be repeated safely.  One delivery is folded i
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.schemas import MEDICAL_COST
@@ -28,27 +29,43 @@ LOADED = "ingested_at"
 VALUES = tuple(name for name in MEDICAL_COST.fieldNames() if name not in (LINE, LOADED))
 #: The source's misspelt amount column, and the name it is published under.
 RENAMED = {"benifit_amount": "benefit_amount"}
-#: Rows of a first delivery for each part.
-ROWS_PER_PART = 2_000_000
+#: Rows of a first delivery for each part; one task folds a part.
+ROWS_PER_PART = 500_000
 
 _DELIVERIES = "delivery string, number int, parts int, part int, run string"
 
 
+def _known(c: str) -> Column:
+    """A row's ``(at, value)`` pair of one column, NULL without a value."""
+    return F.when(F.col(c).isNotNull(), F.struct(F.col(LOADED).alias("at"), F.col(c).alias("value")))
+
+
 def line_states(rows: DataFrame, key: str = LINE, values: Sequence[str] = VALUES) -> DataFrame:
     """Each delivered row as the state of its line: a ``(at, value)`` pair for every known value, and a count of one."""
-    known = [F.when(F.col(c).isNotNull(), F.struct(F.col(LOADED).alias("at"), F.col(c).alias("value"))).alias(c) for c in values]
-    return rows.select(key, *known, LOADED, F.lit(1).cast("long").alias("deliveries"))
+    return rows.select(key, *(_known(c).alias(c) for c in values), LOADED, F.lit(1).cast("long").alias("deliveries"))
 
 
-def fold(states: DataFrame, key: str = LINE) -> DataFrame:
+def fold(states: DataFrame, *keys: str) -> DataFrame:
     """One state for each line: the newest pair of each column, the larger value where times are equal."""
-    newest = [F.max(c).alias(c) for c in states.columns if c not in (key, "deliveries")]
-    return states.groupBy(key).agg(*newest, F.sum("deliveries").alias("deliveries"))
+    newest = [F.max(c).alias(c) for c in states.columns if c not in (*keys, "deliveries")]
+    return states.groupBy(*keys).agg(*newest, F.sum("deliveries").alias("deliveries"))
+
+
+def fold_rows(rows: DataFrame, *keys: str, values: Sequence[str] = VALUES) -> DataFrame:
+    """The folded states of delivered rows, which are shuffled and sorted as delivered, without a time for each value."""
+    newest = [F.max(_known(c)).alias(c) for c in values]
+    return rows.groupBy(*keys).agg(*newest, F.max(LOADED).alias(LOADED), F.count(F.lit(1)).alias("deliveries"))
+
+
+def _with_times(states: DataFrame, at: Callable[[Column], Column]) -> DataFrame:
+    """``states`` with another time in each pair."""
+    pairs = {c: F.when(F.col(c).isNotNull(), F.struct(at(F.col(c)["at"]).alias("at"), F.col(c)["value"].alias("value"))) for c in VALUES}
+    return states.withColumns(pairs)
 
 
 def newest_values(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """``key`` and the newest known value of each of the ``values``, without a stored table."""
-    return fold(line_states(rows, key, values), key).select(key, *(F.col(c)["value"].alias(c) for c in values))
+    return fold_rows(rows, key, values=values).select(key, *(F.col(c)["value"].alias(c) for c in values))
 
 
 def current_lines(states: DataFrame) -> DataFrame:
@@ -90,16 +107,19 @@ class CurrentLines:
         number, run = (before.number or 0) + 1, uuid.uuid4().hex
         parts = before.parts or parts or 1 + rows.count() // ROWS_PER_PART
         part = F.pmod(F.xxhash64(LINE), F.lit(parts)).cast("int").alias("part")
-        arrived = line_states(rows)
-        touched = [r.part for r in arrived.select(part).distinct().collect()]
+        touched = [r.part for r in rows.select(part).distinct().collect()]
         if not touched:
             return
         newest = self._newest()
         stored = self._states({p: newest[p] for p in touched if p in newest})
-        if stored is not None:
-            arrived = arrived.unionByName(stored.drop("run", "part"))
-        folded = fold(arrived).select("*", part)
-        folded.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.folder}/lines/run={run}")
+        # A part's rows meet in one task, which folds its lines and writes them.
+        if stored is None:
+            folded = fold_rows(rows.select("*", part).repartition("part"), "part", LINE)
+        else:
+            stored = _with_times(stored.drop("run"), lambda at: F.coalesce(at, LOADED))
+            folded = fold(line_states(rows).select("*", part).unionByName(stored).repartition("part"), "part", LINE)
+        folded = _with_times(folded, lambda at: F.nullif(at, F.col(LOADED)))
+        folded.write.partitionBy("part").parquet(f"{self.folder}/lines/run={run}")
         done = self.spark.createDataFrame([(delivery, number, parts, p, run) for p in touched], _DELIVERIES)
         done.coalesce(1).write.mode("append").parquet(f"{self.folder}/deliveries")
 
@@ -107,5 +127,5 @@ class CurrentLines:
         """The current lines; none before the first delivery."""
         states = self._states(self._newest())
         if states is None:
-            states = fold(line_states(self.spark.createDataFrame([], MEDICAL_COST)))
+            states = fold_rows(self.spark.createDataFrame([], MEDICAL_COST), LINE)
         return current_lines(states)

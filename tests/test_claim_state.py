@@ -195,3 +195,18 @@ def test_diagnoses_are_the_same_with_the_bitmap(spark, data_dir):
     plain, filtered = (M.latest_period_diagnoses(recent, tables.medical_diagnosis, rows) for rows in (10**9, 0))
     assert plain.count() == filtered.count() > 0
     assert plain.exceptAll(filtered).isEmpty()
+
+
+def test_only_values_older_than_the_line_store_a_time(spark, scratch):
+    """Made-up rows: the later one lacks a place, so the place keeps the time it was known at."""
+    blank = dict.fromkeys(MEDICAL_COST.fieldNames())
+    early, late = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    line = blank | {"claim_line_id": "L", "claim_id": "C"}
+    rows = [line | {"pos_desc": "Office", "ingested_at": early}, line | {"ingested_at": late}]
+    CurrentLines(spark, scratch).merge(spark.createDataFrame([tuple(r.values()) for r in rows], MEDICAL_COST), "first")
+    (state,) = spark.read.parquet(f"{scratch}/lines").collect()
+    assert state.pos_desc.at == early and state.claim_id.at is None
+    between = [line | {"pos_desc": "Home", "claim_id": "D", "ingested_at": dt.datetime(2025, 1, 15)}]
+    CurrentLines(spark, scratch).merge(spark.createDataFrame([tuple(r.values()) for r in between], MEDICAL_COST), "second")
+    (found,) = CurrentLines(spark, scratch).lines().collect()
+    assert (found.pos_desc, found.claim_id, found.ingested_at, found.deliveries) == ("Home", "C", late, 3)
