@@ -102,10 +102,10 @@ def cohort_claims(spark, base_dir, output: str | None = None):
     cohorts; its partitions let them prune to one tenant or dimension.
     """
     output = output or job_folder(spark, "cohort_claims")
-    claims = C.cohort_claims(Tables(spark, base_dir))
-    # Rebalance lets adaptive execution size the files of each (tenant, dimension)
-    # folder and split the folder of a tenant that holds a large share of claims.
-    claims.hint("rebalance", "eg_nid", "dimension").write.mode("overwrite").partitionBy("eg_nid", "dimension").parquet(
+    # Rebalance lets adaptive execution size the files of each tenant and split those of a
+    # tenant that holds a large share of claims; a claim travels once, with all its labels.
+    claims = C.cohort_rows(C.labelled_claims(Tables(spark, base_dir)).hint("rebalance", "eg_nid"))
+    claims.write.mode("overwrite").partitionBy("eg_nid", "dimension").parquet(
         output
     )
     return spark.read.schema(COHORT_CLAIMS).parquet(output).select(*COHORT_CLAIMS.fieldNames())
