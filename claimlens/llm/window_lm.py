@@ -4,8 +4,8 @@ All words of the corpus are counted in a Spark table that grows with it.  A netw
 the words left and right of a masked word and says how much more or less likely than its
 frequency each word is there.  A document's score is the summed log-probability of its words.
 
-The network is trained in Spark tasks on windows drawn from all documents, whose number
-grows with the corpus; after each round the tasks' changes are averaged.  Each word has a
+The network is trained in Spark tasks on every word of every document with its neighbours;
+after each round the tasks' changes are averaged.  Each word has a
 vector made of two table rows that hashes of the word name, so the network's size is fixed
 while different words keep different vectors.  The rarer a word, the closer its probability
 stays to its frequency.  Probabilities are normalised over the most frequent words and a
@@ -35,12 +35,10 @@ SIZE = 32
 #: The most frequent words, and the sampled others, over which probabilities are normalised.
 FREQUENT = 192
 SAMPLED = 64
-#: One window is drawn from so many words, but this many windows at least if there are.
-WORDS_PER_WINDOW = 64
-LEAST_WINDOWS = 200_000
-WINDOWS_PER_TASK = 1_000_000
-BATCH = 512
-#: Learning rate of each round of training, and the batches that a round has at least.
+#: Words in a training step, and the words that a task trains on at least if there are.
+BATCH = 1024
+LEAST_WORDS_PER_TASK = 250_000
+#: Learning rate of each round of training, and the steps that a round has at least.
 RATES = (0.3, 0.15, 0.05)
 LEAST_BATCHES = 400
 #: Parts in which the tasks' changes are averaged.
@@ -49,8 +47,6 @@ PARTS = 256
 KNOWN_WORDS = 500_000
 #: Distinct words counted before they are passed on.
 MOST_COUNTED = 500_000
-#: Words making up a larger share of all than this are looked up by broadcast.
-HOT_SHARE = 1e-4
 
 
 def word_ids(words: list[bytes]) -> np.ndarray:
@@ -82,25 +78,11 @@ def count_words(docs: DataFrame) -> DataFrame:
     return texts(docs).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def draw_windows(docs: DataFrame, share: float) -> DataFrame:
-    """``(before, word, after)`` for a random ``share`` of all words; 0 stands for the outside of a text."""
-
-    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng(TaskContext.get().partitionId())
-        for _, bodies in slices(batches):
-            drawn: list[np.ndarray] = []
-            for body in bodies:
-                words = _words(body)
-                at = np.flatnonzero(rng.random(len(words)) < share)
-                near = word_ids([words[j] if 0 <= j < len(words) else b"" for i in at for j in (i - 1, i, i + 1)])
-                near = near.reshape(-1, 3)
-                near[at == 0, 0] = 0
-                near[at == len(words) - 1, 2] = 0
-                drawn.append(near)
-            rows = np.concatenate(drawn)
-            yield _batch(before=rows[:, 0].copy(), word=rows[:, 1].copy(), after=rows[:, 2].copy())
-
-    return texts(docs).mapInArrow(draw, "before long, word long, after long")
+def neighbours(ids: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words before and after each word; 0 stands for the outside of a text.  Texts begin at ``edges``."""
+    before, after = np.concatenate(([0], ids[:-1])), np.concatenate((ids[1:], [0]))
+    before[edges], after[edges - 1] = 0, 0
+    return before, after
 
 
 def _rows(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,8 +125,7 @@ class Network:
 
         Texts begin at ``edges``.  With the word's count these two give its log-probability.
         """
-        before, after = np.concatenate(([0], ids[:-1])), np.concatenate((ids[1:], [0]))
-        before[edges], after[edges - 1] = 0, 0
+        before, after = neighbours(ids, edges)
         known = self.vectors(self.words, self.counts).T.copy()
         own, rest = np.empty(len(ids), np.float32), np.empty(len(ids), np.float32)
         for start in range(0, len(ids), 1024):
@@ -169,97 +150,118 @@ def trust(counts: np.ndarray) -> np.ndarray:
     return (counts / (counts + 2)).astype(np.float32)
 
 
-def _learn(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
-    """One Adagrad step on the rows named, some of them repeatedly."""
+def _learn(table: np.ndarray, squares: np.ndarray, ids: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    """One Adagrad step on both rows of each word, some of them repeatedly."""
+    rows = np.concatenate(_rows(ids)).astype(np.uint16)  # ROWS fit, and short numbers sort fast
     order = np.argsort(rows, kind="stable")
-    used, starts = np.unique(rows[order], return_index=True)
-    total = np.add.reduceat(gradient[order], starts, axis=0)
-    squares[used] += total * total
-    table[used] -= rate * total / np.sqrt(squares[used])
-
-
-def fit(network: Network, windows: np.ndarray, counts: np.ndarray, rate: float, passes: int, seed: int) -> None:
-    """Train ``network`` in place on ``windows`` [before, word, after] and the masked words' counts.
-
-    The words that stand for the rest are drawn anew for each batch, from the masked words.
+    rows = rows[order]
+    starts = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
+    used = rows[starts]
+    total = np.add.reduceat(gradient[np.where(order < len(ids), order, order - len(ids))], starts, axis=0)
+    seen = squares[used] + total * total
+    squares[used] = seen
+    total *= rate
+    total /= np.sqrt(seen, out=seen)
+    table[used] -= total
+
+
+def fit(network: Network, squares: np.ndarray, windows: np.ndarray, counts: np.ndarray, rate: float, rng: np.random.Generator) -> None:
+    """Train ``network`` in place once on all ``windows`` (before, word, after), given the masked words' counts.
+
+    The words that stand for the rest are drawn anew for each step, from the masked words.
+    ``squares`` has the summed squares of earlier gradients.
     """
-    rng = np.random.default_rng(seed)
-    rest = np.flatnonzero(~np.isin(windows[:, 1], network.words[: network.sampled]))
-    squares = np.ones_like(network.tables)
-    for _ in range(passes):
-        order = rng.permutation(len(windows))
-        for start in range(0, len(windows), BATCH):
-            chosen = order[start : start + BATCH]
-            (before, word, after), n = windows[chosen].T, counts[chosen]
-            drawn = rng.choice(rest, SAMPLED) if len(rest) else rest
-            others = np.concatenate((network.words[: network.sampled], windows[drawn, 1]))
-            often = np.concatenate((network.counts[: network.sampled], counts[drawn]))
-            weights = np.full(len(others), np.log(network.rest / SAMPLED), np.float32)
-            weights[: network.sampled] = network.weights[: network.sampled]
-            hidden, own, known = network.hidden(before, after), network.vectors(word, n), network.vectors(others, often)
-            logits = np.column_stack((hidden @ known.T + weights, (hidden * own).sum(axis=1) + network.share(n)))
-            # A masked word that is among the others counts once, by its own column.
-            logits[:, :-1][word[:, None] == others[None, :]] = -np.inf
-            error = np.exp(logits - logits.max(axis=1, keepdims=True))
-            error /= error.sum(axis=1, keepdims=True)
-            error[:, -1] -= 1
-            back = (error[:, :-1] @ known + error[:, -1:] * own) * (1 - hidden**2)
-            masked = np.concatenate(
-                (error[:, :-1].T @ hidden * trust(often)[:, None], error[:, -1:] * hidden * trust(n)[:, None])
-            )
-            for k, ids, gradient in ((0, before, back), (1, after, back), (2, np.concatenate((others, word)), masked)):
-                rows = np.concatenate(_rows(ids))
-                _learn(network.tables[k], squares[k], rows, np.concatenate((gradient, gradient)), rate)
-
-
-def _round(windows: DataFrame, network: Network, rate: float, passes: int) -> np.ndarray:
-    """The network's tables after all tasks trained on their windows: rows move by the mean of their changes."""
-    shared = windows.sparkSession.sparkContext.broadcast(network)
+    frequent, often = network.words[: network.sampled], network.counts[: network.sampled]
+    rest = np.flatnonzero(~np.isin(windows[1], frequent))
+    drawn_size = SAMPLED if len(rest) else 0
+    weights = np.full(len(frequent) + drawn_size, np.log(network.rest / SAMPLED), np.float32)
+    weights[: len(frequent)] = network.weights[: network.sampled]
+    order = rng.permutation(windows.shape[1])
+    for start in range(0, len(order), BATCH):
+        chosen = order[start : start + BATCH]
+        (before, word, after), n = windows[:, chosen], counts[chosen]
+        drawn = rest[rng.integers(0, len(rest), drawn_size)] if drawn_size else rest
+        others, times = np.concatenate((frequent, windows[1, drawn])), np.concatenate((often, counts[drawn]))
+        hidden, own, known = network.hidden(before, after), network.vectors(word, n), network.vectors(others, times)
+        error = hidden @ known.T
+        error += weights
+        # A masked word that is among the others counts once, by its own column.
+        error[word[:, None] == others] = -np.inf
+        mine = np.einsum("ij,ij->i", hidden, own) + network.share(n)
+        top = np.maximum(error.max(axis=1), mine)
+        error -= top[:, None]
+        np.exp(error, out=error)
+        mine = np.exp(mine - top)
+        total = error.sum(axis=1) + mine
+        error /= total[:, None]
+        missed = (mine / total - 1)[:, None]
+        back = (error @ known + missed * own) * (1 - hidden * hidden)
+        masked = np.concatenate((error.T @ hidden * trust(times)[:, None], missed * hidden * trust(n)[:, None]))
+        for k, ids, gradient in ((0, before, back), (1, after, back), (2, np.concatenate((others, word)), masked)):
+            _learn(network.tables[k], squares[k], ids, gradient, rate)
+
+
+def _round(docs: DataFrame, model: WindowModel, rate: float, passes: int) -> np.ndarray:
+    """The network's tables after all tasks trained on all words of their texts: rows move by the mean of their changes.
+
+    Words whose counts no task holds are trained with their mean count.
+    """
+    network = model.network
+    shared = docs.sparkSession.sparkContext.broadcast((network, model.known, model.known_counts, model.other_count))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not sum(batch.num_rows for batch in held):
-            return
-        table = pa.Table.from_batches(held)
-        columns = [table.column(name).to_numpy() for name in ("before", "word", "after", "n")]
-        old = shared.value
+        old, known, counts, other_count = shared.value
         own = replace(old, tables=old.tables.copy())
-        fit(own, np.column_stack(columns[:3]), columns[3], rate, passes, TaskContext.get().partitionId())
-        moved = np.array_split((own.tables - old.tables).reshape(-1, SIZE), PARTS)
-        yield pa.RecordBatch.from_pydict({"part": pa.array(range(PARTS), pa.int32()), "moved": [m.tobytes() for m in moved]})
+        squares = np.ones_like(own.tables)
+        rng = np.random.default_rng(TaskContext.get().partitionId())
+
+        def blocks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for _, bodies in slices(batches):
+                found = [ids for body in bodies if len(ids := word_ids(_words(body)))]
+                if found:
+                    ids, sizes = np.concatenate(found), np.array([len(part) for part in found])
+                    before, after = neighbours(ids, np.cumsum(sizes) - sizes)
+                    at = np.minimum(np.searchsorted(known, ids), len(known) - 1)
+                    yield np.stack((before, ids, after)), np.where(known[at] == ids, counts[at], other_count)
+
+        # Only a small corpus is passed over more than once.
+        held = blocks() if passes == 1 else list(blocks()) * passes
+        trained = False
+        for windows, n in held:
+            fit(own, squares, windows, n, rate, rng)
+            trained = True
+        if trained:
+            # Half precision is ample for a change, and halves what is shuffled.
+            moved = np.array_split((own.tables - old.tables).astype(np.float16).reshape(-1, SIZE), PARTS)
+            yield pa.RecordBatch.from_pydict({"part": pa.array(range(PARTS), pa.int32()), "moved": [m.tobytes() for m in moved]})
 
     def mean(table: pa.Table) -> pa.Table:
         total = touched = 0
         for value in table.column("moved"):
-            moved = np.frombuffer(value.as_buffer(), np.float32).reshape(-1, SIZE)
+            moved = np.frombuffer(value.as_buffer(), np.float16).reshape(-1, SIZE).astype(np.float32)
             total, touched = total + moved, touched + moved.any(axis=1)
         average = (total / np.maximum(touched, 1)[:, None]).astype(np.float32)
         return pa.table({"part": table.column("part")[:1], "moved": [average.tobytes()]})
 
     schema = "part int, moved binary"
-    parts = windows.mapInArrow(run, schema).groupBy("part").applyInArrow(mean, schema).collect()
+    parts = docs.mapInArrow(run, schema).groupBy("part").applyInArrow(mean, schema).collect()
     moved = b"".join(row.moved for row in sorted(parts, key=lambda row: row.part))
     return network.tables + np.frombuffer(moved, np.float32).reshape(network.tables.shape)
 
 
 @dataclass
 class WindowModel:
-    """The trained network, and the table ``(word, n)`` of all words with the most frequent ones apart.
+    """The trained network, and the table ``(word, n)`` of all words.
 
-    ``known`` holds the words that every task counts by itself, in order, and ``known_counts`` their counts.
+    ``known`` holds the words whose counts every task has, in order, ``known_counts`` these
+    counts, and ``other_count`` the mean count of all other words.
     """
 
     network: Network
     counts: DataFrame
-    hot: DataFrame
     known: np.ndarray
     known_counts: np.ndarray
-
-    def with_counts(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the count ``n`` of their ``word``, 0 if it is unknown."""
-        hot = F.broadcast(self.hot)  # fewer than 1 / HOT_SHARE rows
-        rest = rows.join(hot, "word", "left_anti").join(self.counts, "word", "left")
-        return rows.join(hot, "word").unionByName(rest.withColumn("n", F.coalesce("n", F.lit(0).cast("long"))))
+    other_count: float
 
 
 def _known_words(counts: DataFrame, network: Network) -> tuple[np.ndarray, np.ndarray]:
@@ -296,14 +298,18 @@ def train(docs: DataFrame) -> WindowModel:
     weights[sampled:] = np.log(rest / max(len(sample), 1))
     tables = np.random.default_rng(0).normal(0, 0.1, (3, ROWS, SIZE)).astype(np.float32)
     network = Network(tables, words, known, weights.astype(np.float32), total, sampled, rest)
-    model = WindowModel(network, counts, counts.where(F.col("n") > HOT_SHARE * size.n), *_known_words(counts, network))
+    held, held_counts = _known_words(counts, network)
+    listed = np.isin(held, [0], invert=True)
+    other_count = (size.n - int(held_counts[listed].sum())) / max(size.words - int(listed.sum()), 1)
+    model = WindowModel(network, counts, held, held_counts, other_count)
     if size.n:
-        share = max(1 / WORDS_PER_WINDOW, min(1.0, LEAST_WINDOWS / size.n))
-        windows = stored(model.with_counts(stored(draw_windows(docs, share), "windows")), "counted_windows")
-        drawn = windows.count()
-        passes = -(-LEAST_BATCHES * BATCH // max(drawn, 1)) if drawn < LEAST_BATCHES * BATCH else 1
-        for rate in RATES if drawn else ():
-            network.tables = _round(windows.repartition(-(-drawn // WINDOWS_PER_TASK)), network, rate, passes)
+        # Each text is trained on in one of the rounds, or in all of them where texts are few.
+        least, rows = LEAST_BATCHES * BATCH, texts(docs)
+        rounds = len(RATES) if size.n >= len(RATES) * least else 1
+        passes = -(-least // size.n) if rounds == 1 else 1
+        for number, rate in enumerate(RATES):
+            part = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number % rounds)
+            network.tables = _round(part.coalesce(-(-size.n // LEAST_WORDS_PER_TASK)), model, rate, passes)
     return model
 
 

@@ -48,3 +48,12 @@ def test_scores_follow_the_definition(spark, monkeypatch, known):
     actual = sorted((r.doc_id, r.n_tokens, r.log_likelihood) for r in found.collect())
     assert [a[:2] for a in actual] == [e[:2] for e in expected]
     assert np.allclose([a[2] for a in actual], [e[2] for e in expected], rtol=1e-4, atol=1e-3)
+
+
+def test_every_word_of_a_large_corpus_is_trained_on(spark):
+    """Made-up texts: what follows each rare word moves that word's row, though most words are fillers."""
+    docs = spark.createDataFrame([(i, "filler " * 2500 + f"rare{i} end") for i in range(120)], "doc_id long, text string")
+    tables = window_lm.train(docs).network.tables
+    start = np.random.default_rng(0).normal(0, 0.1, tables.shape).astype(np.float32)
+    rare = window_lm.word_ids([f"rare{i}".encode() for i in range(120)])
+    assert (tables[0] != start[0])[rare & (window_lm.ROWS - 1)].any(axis=1).all()
