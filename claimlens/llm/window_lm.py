@@ -35,12 +35,15 @@ SIZE = 32
 #: The most frequent words, and the sampled others, over which probabilities are normalised.
 FREQUENT = 192
 SAMPLED = 64
-#: Words in a training step, and the words that a task trains on at least if there are.
+#: Words in a training step, and the words that a task trains on at least in a round, if there
+#: are: each task passes on the changes of whole tables, so these must stay small beside its texts.
 BATCH = 1024
-LEAST_WORDS_PER_TASK = 250_000
+LEAST_WORDS_PER_TASK = 1_000_000
 #: Learning rate of each round of training, and the steps that a round has at least.
 RATES = (0.3, 0.15, 0.05)
 LEAST_BATCHES = 400
+#: Exponents up to this size, either sign, are safe in single precision.
+LARGE = 80
 #: Parts in which the tasks' changes are averaged.
 PARTS = 256
 #: Words whose counts every task holds, 16 bytes each; the others' are looked up in the table.
@@ -110,11 +113,19 @@ class Network:
     def hidden(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         (a, b), (c, d) = _rows(before), _rows(after)
         left, right, _ = self.tables
-        return np.tanh(left[a] + left[b] + right[c] + right[d])
+        total = left.take(a, axis=0)
+        for table, rows in ((left, b), (right, c), (right, d)):
+            total += table.take(rows, axis=0)
+        return np.tanh(total, out=total)
 
     def vectors(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return self.masked(words) * trust(counts)[:, None]
+
+    def masked(self, words: np.ndarray) -> np.ndarray:
         a, b = _rows(words)
-        return (self.tables[2][a] + self.tables[2][b]) * trust(counts)[:, None]
+        total = self.tables[2].take(a, axis=0)
+        total += self.tables[2].take(b, axis=0)
+        return total
 
     def share(self, counts: np.ndarray) -> np.ndarray:
         """Log-share of words with these counts in the corpus."""
@@ -126,16 +137,15 @@ class Network:
         Texts begin at ``edges``.  With the word's count these two give its log-probability.
         """
         before, after = neighbours(ids, edges)
-        known = self.vectors(self.words, self.counts).T.copy()
+        known = self.vectors(self.words, self.counts)
+        one = np.ones(len(known), np.float32)
         own, rest = np.empty(len(ids), np.float32), np.empty(len(ids), np.float32)
         for start in range(0, len(ids), 1024):
             part = slice(start, start + 1024)
             hidden = self.hidden(before[part], after[part])
-            a, b = _rows(ids[part])
-            own[part] = (hidden * (self.tables[2][a] + self.tables[2][b])).sum(axis=1)
-            others = hidden @ known + self.weights
-            top = others.max(axis=1)
-            rest[part] = top + np.log(np.exp(others - top[:, None]).sum(axis=1))
+            own[part] = np.einsum("ij,ij->i", hidden, self.masked(ids[part]))
+            odds, top = _odds(hidden, known, self.weights, known)
+            rest[part] = top + np.log(odds @ one)
         return own, rest
 
     def log_probabilities(self, ids: np.ndarray, counts: np.ndarray, own: np.ndarray, rest: np.ndarray) -> np.ndarray:
@@ -145,24 +155,55 @@ class Network:
         return np.where(np.isin(ids, self.words), np.minimum(own - rest, 0), -np.logaddexp(0, rest - own))
 
 
+def _odds(hidden: np.ndarray, known: np.ndarray, weights: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray | float]:
+    """``exp(hidden @ known.T + weights - top)``, and ``top``.
+
+    ``top`` is each row's largest exponent, or 0 where no exponent can be large; ``own`` has
+    further vectors whose products with ``hidden`` must stay in range.  No entry of ``hidden`` exceeds 1.
+    """
+    exponents = np.column_stack((hidden, np.ones(len(hidden), np.float32))) @ np.column_stack((known, weights)).T
+    top: np.ndarray | float = 0.0
+    if max(np.abs(known).sum(axis=1).max(), np.abs(own).sum(axis=1).max()) > LARGE:
+        top = np.maximum(exponents.max(axis=1), np.einsum("ij,ij->i", hidden, own))
+        exponents -= top[:, None]
+    return np.exp(exponents, out=exponents), top
+
+
 def trust(counts: np.ndarray) -> np.ndarray:
     """How far the network's opinion of a word counts, by the word's occurrences."""
     return (counts / (counts + 2)).astype(np.float32)
 
 
+def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of runs of rows of ``values`` that begin at ``starts``; most runs are a single row."""
+    total = values.take(starts, axis=0)
+    sizes = np.diff(starts, append=len(values))
+    several = np.flatnonzero(sizes > 1)
+    if len(several):
+        sizes = sizes[several]
+        ends = np.cumsum(sizes)
+        rows = np.arange(ends[-1]) + np.repeat(starts[several] - (ends - sizes), sizes)
+        # Two numbers are added at a time, as the parts of a complex one.
+        pairs = values.take(rows, axis=0).view(np.complex64)
+        total[several] = np.add.reduceat(pairs, ends - sizes, axis=0).view(np.float32)
+    return total
+
+
 def _learn(table: np.ndarray, squares: np.ndarray, ids: np.ndarray, gradient: np.ndarray, rate: float) -> None:
     """One Adagrad step on both rows of each word, some of them repeatedly."""
     rows = np.concatenate(_rows(ids)).astype(np.uint16)  # ROWS fit, and short numbers sort fast
     order = np.argsort(rows, kind="stable")
     rows = rows[order]
     starts = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-    used = rows[starts]
-    total = np.add.reduceat(gradient[np.where(order < len(ids), order, order - len(ids))], starts, axis=0)
-    seen = squares[used] + total * total
+    used = rows[starts].astype(np.int64)
+    total = _sums(gradient.take(np.where(order < len(ids), order, order - len(ids)), axis=0), starts)
+    seen = squares.take(used, axis=0)
+    seen += total * total
     squares[used] = seen
-    total *= rate
+    total *= -rate
     total /= np.sqrt(seen, out=seen)
-    table[used] -= total
+    total += table.take(used, axis=0)
+    table[used] = total
 
 
 def fit(network: Network, squares: np.ndarray, windows: np.ndarray, counts: np.ndarray, rate: float, rng: np.random.Generator) -> None:
@@ -174,30 +215,36 @@ def fit(network: Network, squares: np.ndarray, windows: np.ndarray, counts: np.n
     frequent, often = network.words[: network.sampled], network.counts[: network.sampled]
     rest = np.flatnonzero(~np.isin(windows[1], frequent))
     drawn_size = SAMPLED if len(rest) else 0
-    weights = np.full(len(frequent) + drawn_size, np.log(network.rest / SAMPLED), np.float32)
-    weights[: len(frequent)] = network.weights[: network.sampled]
     order = rng.permutation(windows.shape[1])
     for start in range(0, len(order), BATCH):
         chosen = order[start : start + BATCH]
         (before, word, after), n = windows[:, chosen], counts[chosen]
         drawn = rest[rng.integers(0, len(rest), drawn_size)] if drawn_size else rest
-        others, times = np.concatenate((frequent, windows[1, drawn])), np.concatenate((often, counts[drawn]))
-        hidden, own, known = network.hidden(before, after), network.vectors(word, n), network.vectors(others, times)
-        error = hidden @ known.T
-        error += weights
+        # A word drawn repeatedly stands for as many times the share.
+        _, first, times = np.unique(windows[1, drawn], return_index=True, return_counts=True)
+        drawn = drawn[first]
+        others, seen = np.concatenate((frequent, windows[1, drawn])), np.concatenate((often, counts[drawn]))
+        weights = np.concatenate((network.weights[: network.sampled], np.log(times * (network.rest / SAMPLED)))).astype(np.float32)
+        hidden, own, known = network.hidden(before, after), network.vectors(word, n), network.vectors(others, seen)
+        odds, top = _odds(hidden, known, weights, own)
         # A masked word that is among the others counts once, by its own column.
-        error[word[:, None] == others] = -np.inf
-        mine = np.einsum("ij,ij->i", hidden, own) + network.share(n)
-        top = np.maximum(error.max(axis=1), mine)
-        error -= top[:, None]
-        np.exp(error, out=error)
-        mine = np.exp(mine - top)
-        total = error.sum(axis=1) + mine
-        error /= total[:, None]
-        missed = (mine / total - 1)[:, None]
-        back = (error @ known + missed * own) * (1 - hidden * hidden)
-        masked = np.concatenate((error.T @ hidden * trust(times)[:, None], missed * hidden * trust(n)[:, None]))
-        for k, ids, gradient in ((0, before, back), (1, after, back), (2, np.concatenate((others, word)), masked)):
+        ranks = np.argsort(others)
+        at = ranks[np.minimum(np.searchsorted(others, word, sorter=ranks), len(others) - 1)]
+        listed = np.flatnonzero(others[at] == word)
+        odds[listed, at[listed]] = 0
+        mine = np.exp(np.einsum("ij,ij->i", hidden, own) + network.share(n) - top)
+        pull = odds @ np.column_stack((known, np.ones(len(known), np.float32)))
+        total = (pull[:, -1] + mine)[:, None]
+        missed = mine[:, None] / total - 1
+        # The others' probabilities are odds / total; dividing the narrow factors instead is cheaper.
+        back = (pull[:, :-1] / total + missed * own) * (1 - hidden * hidden)
+        # What a masked word among the others learns is summed with what they learn.
+        odds[listed, at[listed]] = (mine - total[:, 0])[listed]
+        masked = odds.T @ (hidden / total) * trust(seen)[:, None]
+        alone = np.flatnonzero(others[at] != word)
+        single = (missed * trust(n)[:, None])[alone] * hidden.take(alone, axis=0)
+        targets = np.concatenate((others, word[alone])), np.concatenate((masked, single))
+        for k, ids, gradient in ((0, before, back), (1, after, back), (2, *targets)):
             _learn(network.tables[k], squares[k], ids, gradient, rate)
 
 
@@ -309,7 +356,7 @@ def train(docs: DataFrame) -> WindowModel:
         passes = -(-least // size.n) if rounds == 1 else 1
         for number, rate in enumerate(RATES):
             part = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number % rounds)
-            network.tables = _round(part.coalesce(-(-size.n // LEAST_WORDS_PER_TASK)), model, rate, passes)
+            network.tables = _round(part.coalesce(-(-size.n // (rounds * LEAST_WORDS_PER_TASK))), model, rate, passes)
     return model
 
 

@@ -57,3 +57,33 @@ def test_every_word_of_a_large_corpus_is_trained_on(spark):
     start = np.random.default_rng(0).normal(0, 0.1, tables.shape).astype(np.float32)
     rare = window_lm.word_ids([f"rare{i}".encode() for i in range(120)])
     assert (tables[0] != start[0])[rare & (window_lm.ROWS - 1)].any(axis=1).all()
+
+
+def test_each_training_task_has_enough_words(spark, monkeypatch):
+    """Every task passes on the changes of whole tables, so a round must not be cut into many small tasks."""
+    monkeypatch.setattr(window_lm, "LEAST_BATCHES", 1)
+    monkeypatch.setattr(window_lm, "LEAST_WORDS_PER_TASK", 2000)
+    tasks = []
+
+    def one_round(part, model, rate, passes):
+        tasks.append(part.rdd.getNumPartitions())
+        return model.network.tables
+
+    monkeypatch.setattr(window_lm, "_round", one_round)
+    docs = spark.createDataFrame([(i, "some words " * 50) for i in range(120)], "doc_id long, text string").repartition(12)
+    window_lm.train(docs)
+    assert tasks == [2, 2, 2]
+
+
+def test_repeated_rows_learn_the_sum_of_their_gradients():
+    rng = np.random.default_rng(3)
+    ids = rng.integers(1, 40, 500) * 0x100000001 + (rng.integers(0, 5, 500) << 32)
+    gradient = rng.normal(size=(500, window_lm.SIZE)).astype(np.float32)
+    table, squares = np.zeros((window_lm.ROWS, window_lm.SIZE), np.float32), np.ones((window_lm.ROWS, window_lm.SIZE), np.float32)
+    window_lm._learn(table, squares, ids, gradient, 0.1)
+    total = np.zeros(table.shape)
+    for rows in window_lm._rows(ids):
+        np.add.at(total, rows, gradient)
+    seen = 1 + total**2
+    assert np.allclose(squares, seen, rtol=1e-4)
+    assert np.allclose(table, -0.1 * total / np.sqrt(seen), atol=1e-5)
