@@ -104,7 +104,9 @@ def cohort_claims(spark, base_dir, output: str | None = None):
     output = output or job_folder(spark, "cohort_claims")
     # Rebalance lets adaptive execution size the files of each tenant and split those of a
     # tenant that holds a large share of claims; a claim travels once, with all its labels.
-    claims = C.cohort_rows(C.labelled_claims(Tables(spark, base_dir)).hint("rebalance", "eg_nid"))
+    tables = Tables(spark, base_dir)
+    labelled = C.labelled_claims(tables, tasks=C.sorting_tasks(tables))
+    claims = C.cohort_rows(labelled.hint("rebalance", "eg_nid"))
     claims.write.mode("overwrite").partitionBy("eg_nid", "dimension").parquet(
         output
     )
@@ -112,7 +114,8 @@ def cohort_claims(spark, base_dir, output: str | None = None):
 
 
 def _claims(spark, base_dir, dimensions=C.DIMENSIONS):
-    return C.cohort_claims(Tables(spark, base_dir), dimensions)
+    tables = Tables(spark, base_dir)
+    return C.cohort_claims(tables, dimensions, C.sorting_tasks(tables, dimensions))
 
 
 def top_spending(spark, base_dir, reference_date=DEFAULT_REFERENCE_DATE, k: int = 3):

@@ -15,11 +15,14 @@ that no row crosses the network or is sorted once per label.  Both sides of
 each join are hash-partitioned on the join key and sorted *before* copies are
 dropped, so each side is shuffled and sorted exactly once: the copies lie next
 to each other, and the sort-merge join needs no further exchange or sort.
+The number of tasks follows the number of rows, so that a task's sorts stay in
+memory however large the tables grow.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,6 +62,20 @@ EXCLUDED_LEVEL_2 = "persons encountering health services for examinations"
 # The cohort that a missing label falls into.
 MISSING_LABEL = "None"
 
+# The dimensions that each claim table is read for.
+SOURCES = {
+    "medical_diagnosis": DIAGNOSIS_DIMENSIONS,
+    "medical_procedure": ("procedure",),
+    "medical_cost": LINE_DIMENSIONS + MEMBER_DIMENSIONS + PROVIDER_DIMENSIONS,
+    "medical_provider": PROVIDER_DIMENSIONS,
+    "rx_diagnosis": ("drug_class",),
+    "rx_provider": ("prescriber",),
+    "rx_drug_and_cost": RX_DIMENSIONS,
+}
+
+# Rows, of all claim tables together, that a task sorts: a few hundred MB at most.
+ROWS_PER_TASK = 2_000_000
+
 # Between the dimension and the label of an entry; no dimension contains it.
 _MARK = ":"
 
@@ -82,13 +99,25 @@ def _wanted(dimensions: Iterable[str], group: tuple[str, ...]) -> list[str]:
     return [d for d in group if d in set(dimensions)]
 
 
-def _once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sorting_tasks(tables, dimensions: Iterable[str] = DIMENSIONS) -> int | None:
+    """How many tasks share the rows of ``dimensions``; None where the session's shuffle partitions are enough.
+
+    Only counts rows, which Parquet tables answer from their footers.
+    """
+    wanted = set(dimensions)
+    read = [getattr(tables, name).select(F.lit(1)) for name, group in SOURCES.items() if wanted & set(group)]
+    tasks = -(-reduce(DataFrame.union, read).count() // ROWS_PER_TASK)
+    return tasks if tasks > int(read[0].sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def _once(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     """One row for each combination of ``keys``, with every entry of its rows' ``labels``, if they have any, once.
 
-    Rows are dealt out by the first key and sorted; a combination's rows are then merged as they pass.
+    Rows are dealt out by the first key, to ``tasks`` tasks if given, and sorted; a combination's rows
+    are then merged as they pass.
     """
     group = Window.partitionBy(*keys).orderBy(keys[0])
-    dealt = rows.repartition(keys[0])
+    dealt = rows.repartition(tasks, keys[0]) if tasks else rows.repartition(keys[0])
     if "labels" in rows.columns:
         whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         dealt = dealt.withColumn("labels", F.array_distinct(F.flatten(F.collect_set("labels").over(whole))))
@@ -98,22 +127,22 @@ def _once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 # ---------------------------------------------------------------- cost sides
 
 
-def line_costs(medical_cost: DataFrame) -> DataFrame:
+def line_costs(medical_cost: DataFrame, tasks: int | None = None) -> DataFrame:
     """LC: distinct (claim_line_id, eg_nid, benifit_amount); no status test."""
     keys = ("claim_line_id", "eg_nid", "benifit_amount")
-    return _once(medical_cost.where(F.col("claim_line_id").isNotNull()).select(*keys), keys)
+    return _once(medical_cost.where(F.col("claim_line_id").isNotNull()).select(*keys), keys, tasks)
 
 
-def claim_costs(medical_cost: DataFrame) -> DataFrame:
+def claim_costs(medical_cost: DataFrame, tasks: int | None = None) -> DataFrame:
     """CC: distinct (claim_id, eg_nid, claim_status, benifit_amount, start date) of kept statuses."""
     keys = ("claim_id", "eg_nid", "claim_status", "benifit_amount", "service_period_start_date")
-    return _once(medical_cost.where(status_kept(F.col("claim_status"))).select(*keys), keys)
+    return _once(medical_cost.where(status_kept(F.col("claim_status"))).select(*keys), keys, tasks)
 
 
-def rx_costs(rx_drug_and_cost: DataFrame) -> DataFrame:
+def rx_costs(rx_drug_and_cost: DataFrame, tasks: int | None = None) -> DataFrame:
     """RC: distinct (claim_id, eg_nid, paid_amount, paid_date)."""
     keys = ("claim_id", "eg_nid", "paid_amount", "paid_date")
-    return _once(rx_drug_and_cost.select(*keys), keys)
+    return _once(rx_drug_and_cost.select(*keys), keys, tasks)
 
 
 # ------------------------------------------------------------- label sides
@@ -159,6 +188,7 @@ def line_cohorts(
     medical_procedure: DataFrame | None,
     medical_cost: DataFrame,
     dimensions: Iterable[str] = LINE_DIMENSIONS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Diagnosis and procedure labels: distinct labelled lines joined to LC on claim_line_id."""
     dims = _wanted(dimensions, LINE_DIMENSIONS)
@@ -170,13 +200,15 @@ def line_cohorts(
     labels = parts[0]
     for p in parts[1:]:
         labels = labels.unionByName(p)
-    labels = _once(labels.where(F.size("labels") > 0), ("claim_line_id", "claim_status", "claim_date"))
-    return labels.join(line_costs(medical_cost), "claim_line_id").select(
+    labels = _once(labels.where(F.size("labels") > 0), ("claim_line_id", "claim_status", "claim_date"), tasks)
+    return labels.join(line_costs(medical_cost, tasks), "claim_line_id").select(
         "eg_nid", "claim_date", F.col("benifit_amount").alias("claim_amount"), "labels"
     )
 
 
-def member_labels(medical_cost: DataFrame, dimensions: Iterable[str] = MEMBER_DIMENSIONS) -> DataFrame:
+def member_labels(
+    medical_cost: DataFrame, dimensions: Iterable[str] = MEMBER_DIMENSIONS, tasks: int | None = None
+) -> DataFrame:
     """Facility, age, gender and relationship labels, straight from the cost lines (no join).
 
     A line's age entry holds the birth date, so two birth dates in one bracket stay two rows.
@@ -204,7 +236,7 @@ def member_labels(medical_cost: DataFrame, dimensions: Iterable[str] = MEMBER_DI
         _labels(entries),
     )
     keys = [name for name in lines.columns if name != "labels"]
-    return _once(lines.where(F.size("labels") > 0), keys).select("eg_nid", "claim_date", "claim_amount", "labels")
+    return _once(lines.where(F.size("labels") > 0), keys, tasks).select("eg_nid", "claim_date", "claim_amount", "labels")
 
 
 def member_cohorts(medical_cost: DataFrame, dimensions: Iterable[str] = MEMBER_DIMENSIONS) -> DataFrame:
@@ -213,7 +245,10 @@ def member_cohorts(medical_cost: DataFrame, dimensions: Iterable[str] = MEMBER_D
 
 
 def provider_cohorts(
-    medical_provider: DataFrame, medical_cost: DataFrame, dimensions: Iterable[str] = PROVIDER_DIMENSIONS
+    medical_provider: DataFrame,
+    medical_cost: DataFrame,
+    dimensions: Iterable[str] = PROVIDER_DIMENSIONS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Provider and speciality labels: distinct (claim_id, label) joined to CC on claim_id."""
     dims = _wanted(dimensions, PROVIDER_DIMENSIONS)
@@ -222,8 +257,8 @@ def provider_cohorts(
         entries.append(_one("medical_provider", F.col("provider_name")))
     if "speciality" in dims:
         entries.append(_one("speciality", F.col("provider_speciality_desc")))
-    labels = _once(medical_provider.select("claim_id", _labels(entries)), ("claim_id",))
-    return labels.join(claim_costs(medical_cost), "claim_id").select(
+    labels = _once(medical_provider.select("claim_id", _labels(entries)), ("claim_id",), tasks)
+    return labels.join(claim_costs(medical_cost, tasks), "claim_id").select(
         "eg_nid",
         F.col("service_period_start_date").alias("claim_date"),
         F.col("benifit_amount").alias("claim_amount"),
@@ -236,6 +271,7 @@ def rx_cohorts(
     rx_provider: DataFrame | None,
     rx_drug_and_cost: DataFrame,
     dimensions: Iterable[str] = RX_DIMENSIONS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Drug-class and prescriber labels: distinct labelled claims joined to RC on claim_id."""
     dims = _wanted(dimensions, RX_DIMENSIONS)
@@ -253,18 +289,19 @@ def rx_cohorts(
     labels = parts[0]
     for p in parts[1:]:
         labels = labels.unionByName(p)
-    labels = _once(labels.where(F.size("labels") > 0), ("claim_id", "claim_status"))
-    return labels.join(rx_costs(rx_drug_and_cost), "claim_id").select(
+    labels = _once(labels.where(F.size("labels") > 0), ("claim_id", "claim_status"), tasks)
+    return labels.join(rx_costs(rx_drug_and_cost, tasks), "claim_id").select(
         "eg_nid", F.col("paid_date").alias("claim_date"), F.col("paid_amount").alias("claim_amount"), "labels"
     )
 
 
-def labelled_claims(tables, dimensions: Iterable[str] = DIMENSIONS) -> DataFrame:
+def labelled_claims(tables, dimensions: Iterable[str] = DIMENSIONS, tasks: int | None = None) -> DataFrame:
     """Claims with all their labels of the requested dimensions: (eg_nid, claim_date, claim_amount, labels).
 
     ``tables`` is anything with the claim tables as attributes (see
     :class:`claimlens.sources.tables.Tables`).  Only the sources that the
-    requested dimensions need are scanned.
+    requested dimensions need are scanned.  ``tasks`` is the number of tasks that sort
+    the claims, as :func:`sorting_tasks` gives it; without it the session decides.
     """
     dims = [d for d in DIMENSIONS if d in set(dimensions)]
     unknown = set(dimensions) - set(DIMENSIONS)
@@ -279,12 +316,13 @@ def labelled_claims(tables, dimensions: Iterable[str] = DIMENSIONS) -> DataFrame
                 tables.medical_procedure if "procedure" in dims else None,
                 tables.medical_cost,
                 dims,
+                tasks,
             )
         )
     if any(d in MEMBER_DIMENSIONS for d in dims):
-        parts.append(member_labels(tables.medical_cost, dims))
+        parts.append(member_labels(tables.medical_cost, dims, tasks))
     if any(d in PROVIDER_DIMENSIONS for d in dims):
-        parts.append(provider_cohorts(tables.medical_provider, tables.medical_cost, dims))
+        parts.append(provider_cohorts(tables.medical_provider, tables.medical_cost, dims, tasks))
     if any(d in RX_DIMENSIONS for d in dims):
         parts.append(
             rx_cohorts(
@@ -292,6 +330,7 @@ def labelled_claims(tables, dimensions: Iterable[str] = DIMENSIONS) -> DataFrame
                 tables.rx_provider if "prescriber" in dims else None,
                 tables.rx_drug_and_cost,
                 dims,
+                tasks,
             )
         )
     out = parts[0]
@@ -320,11 +359,11 @@ def cohort_rows(labelled: DataFrame) -> DataFrame:
     )
 
 
-def cohort_claims(tables, dimensions: Iterable[str] = DIMENSIONS) -> DataFrame:
+def cohort_claims(tables, dimensions: Iterable[str] = DIMENSIONS, tasks: int | None = None) -> DataFrame:
     """All cohort claims of the requested dimensions, tagged with tenant and dimension."""
-    return cohort_rows(labelled_claims(tables, dimensions))
+    return cohort_rows(labelled_claims(tables, dimensions, tasks))
 
 
 def cohort(tables, dimension: str) -> DataFrame:
     """The cohort claims of one dimension, without the dimension column."""
-    return cohort_claims(tables, [dimension]).drop("dimension")
+    return cohort_claims(tables, [dimension], sorting_tasks(tables, [dimension])).drop("dimension")

@@ -8,10 +8,12 @@ all put claim-sized work on one task or outside the JVM.
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
 from claimlens.jobs import feeds, insights, members, profiles, text
+from claimlens.operators import cohorts
 from claimlens.operators.cohorts import DIMENSIONS, cohort_claims, member_cohorts
 from claimlens.plans.insights import REPORT_DIMENSIONS
 from claimlens.schemas import MEDICAL_COST
@@ -85,6 +87,21 @@ def test_labels_are_unfolded_after_the_joins(spark, data_dir, name):
     assert "HashAggregate" not in plan
 
 
+def test_sorting_tasks_follow_the_number_of_claims(spark, data_dir, monkeypatch):
+    """More rows than the session's tasks should sort go to more tasks, with no further exchange."""
+    few = insights.history_gate(spark, os.path.join(data_dir, "sf0.001"))
+    monkeypatch.setattr(cohorts, "ROWS_PER_TASK", 500)
+    many = insights.history_gate(spark, os.path.join(data_dir, "sf0.001"))
+    tasks = [
+        re.findall(r"Exchange hashpartitioning\(claim_(?:line_)?id#\d+, (\d+)\)", df._jdf.queryExecution().executedPlan().toString())
+        for df in (few, many)
+    ]
+    assert set(tasks[0]) == {spark.conf.get("spark.sql.shuffle.partitions")}
+    assert len(tasks[1]) == len(tasks[0]) == 7
+    assert len(set(tasks[1])) == 1 and int(tasks[1][0]) > int(tasks[0][0])
+    assert sorted(map(str, few.collect())) == sorted(map(str, many.collect()))
+
+
 def test_copies_and_missing_labels_of_a_claim(spark):
     """Made-up rows: copies count once, a missing label and the text None are two labels of one name."""
     blank = dict.fromkeys(MEDICAL_COST.fieldNames())
