@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 from itertools import pairwise
 
 import numpy as np
@@ -35,49 +35,55 @@ BLOCK_BYTES = 500_000
 BLOCK_ROWS = 512
 
 
+class Merges(dict):
+    """Id of the token that two ids merge into, or -1; remembers what it was asked."""
+
+    def __init__(self, ranks: dict[bytes, int], tokens: dict[int, bytes]) -> None:
+        self.ranks, self.tokens = ranks, tokens
+
+    def __missing__(self, pair: tuple[int, int]) -> int:
+        if len(self) > 2_000_000:
+            self.clear()
+        rank = self[pair] = self.ranks.get(self.tokens[pair[0]] + self.tokens[pair[1]], -1)
+        return rank
+
+
 class MergeReplay:
     """The merges of a rank file, applied to many distinct words at once."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.byte_ids = [ranks[bytes([b])] for b in range(256)]
-        self.merges: dict[tuple[int, int], int] = {}
-
-    def merge_rank(self, a: int, b: int) -> int:
-        """Id of the token that ``a`` and ``b`` merge into, or -1."""
-        rank = self.merges.get((a, b))
-        if rank is None:
-            if len(self.merges) > 2_000_000:
-                self.merges.clear()
-            rank = self.merges[a, b] = self.ranks.get(self.tokens[a] + self.tokens[b], -1)
-        return rank
-
-    def encode(self, words: list[bytes]) -> list[list[int]]:
-        """Ids of each word."""
-        ids: list[int] = []
-        starts = []
-        for word in words:
-            starts.append(len(ids))
-            whole = self.ranks.get(word)
-            ids.extend([whole] if whole is not None else map(self.byte_ids.__getitem__, word))
-        starts.append(len(ids))
-        following, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        for start, end in zip(starts, starts[1:], strict=False):
-            if end > start:
-                before[start], following[end - 1] = -1, -1
-        places: dict[int, list[int]] = {}
+        self.merges = Merges(ranks, self.tokens)
+        every = [bytes([b]) for b in range(256)]
+        self.byte_ids = np.array([ranks[b] for b in every])
+        #: The merge of each two bytes, or -1.
+        self.byte_merges = np.array([[ranks.get(a + b, -1) for b in every] for a in every])
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """Little-endian 32-bit ids of each word."""
+        found = list(map(self.ranks.get, words))
+        merged = iter(self._merge([word for word, whole in zip(words, found, strict=True) if whole is None]))
+        return [next(merged) if whole is None else whole.to_bytes(4, "little") for whole in found]
+
+    def _merge(self, words: list[bytes]) -> list[bytes]:
+        text = np.frombuffer(b"".join(words), np.uint8)
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        if not len(text):
+            return [b""] * len(words)
+        last = np.zeros(len(text), bool)
+        last[ends[ends > 0] - 1] = True
+        first = np.roll(last, 1)
+        at = np.arange(len(text))
+        ids = self.byte_ids[text].tolist()
+        following, before = np.where(last, -1, at + 1).tolist(), np.where(first, -1, at - 1).tolist()
+        ranks = np.where(last[:-1], -1, self.byte_merges[text[:-1], text[1:]])
+        open_pairs = np.flatnonzero(ranks >= 0)
+        open_pairs = open_pairs[np.argsort(ranks[open_pairs], kind="stable")]
+        queue, starts = np.unique(ranks[open_pairs], return_index=True)
+        queue = queue.tolist()  # in order, as a heap may be
+        places = {rank: part.tolist() for rank, part in zip(queue, np.split(open_pairs, starts[1:]), strict=False)}
         merges = self.merges
-        for i, pair in enumerate(pairwise(ids)):
-            if following[i] >= 0:
-                rank = merges[pair] if pair in merges else self.merge_rank(*pair)
-                if rank >= 0:
-                    if rank in places:
-                        places[rank].append(i)
-                    else:
-                        places[rank] = [i]
-        queue = list(places)
-        heapify(queue)
 
         def enter(rank: int, i: int) -> None:
             if rank in places:
@@ -91,31 +97,37 @@ class MergeReplay:
             waiting, word_end = [], -1
             for i in sorted(places.pop(rank, ())):
                 j = following[i]
-                if j < 0 or self.merge_rank(ids[i], ids[j]) != rank:
+                if j < 0 or merges[ids[i], ids[j]] != rank:
                     continue  # a neighbour's merge has used one of the two up
                 if i <= word_end:
                     waiting.append(i)
                     continue
                 after, prior = following[j], before[i]
                 ids[i], ids[j], following[i], following[j] = rank, -1, after, -1
-                found = [-1, -1]
+                smaller = False
                 if after >= 0:
                     before[after] = i
-                    found[0] = self.merge_rank(rank, ids[after])
-                    if found[0] >= 0:
-                        enter(found[0], i)
+                    found = merges[rank, ids[after]]
+                    if found >= 0:
+                        enter(found, i)
+                        smaller = found < rank
                 if prior >= 0:
-                    found[1] = self.merge_rank(ids[prior], rank)
-                    if found[1] >= 0:
-                        enter(found[1], prior)
-                if 0 <= found[0] < rank or 0 <= found[1] < rank:
+                    found = merges[ids[prior], rank]
+                    if found >= 0:
+                        enter(found, prior)
+                        smaller = smaller or found < rank
+                if smaller:
                     # A smaller merge has come up: it goes first in the rest of this word.
                     word_end = i
                     while following[word_end] >= 0:
                         word_end = following[word_end]
             for i in waiting:
                 enter(rank, i)
-        return [[t for t in ids[a:b] if t >= 0] for a, b in zip(starts, starts[1:], strict=False)]
+        merged = np.array(ids)
+        left = merged >= 0
+        packed = merged[left].astype("<u4").tobytes()
+        cuts = [0, *(4 * np.cumsum(left)[ends - 1] * (ends > 0)).tolist()]
+        return [packed[a:b] for a, b in pairwise(cuts)]
 
 
 class ByteBpe:
@@ -139,14 +151,13 @@ class ByteBpe:
         new = {word for words in cut.values() for word in words if word not in self.words}
         for word in [*new, None]:
             if word is None or size >= BLOCK_BYTES:
-                for known, ids in zip(block, self.replay.encode([w.encode() for w in block]), strict=True):
-                    self.words[known] = np.array(ids, "<u4").tobytes()
+                self.words.update(zip(block, self.replay.encode([w.encode() for w in block]), strict=True))
                 block, size = [], 0
             if word is not None:
                 block.append(word)
                 size += len(word)
         for stretch, words in cut.items():
-            self.stretches[stretch] = b"".join([self.words[word] for word in words])
+            self.stretches[stretch] = b"".join(map(self.words.__getitem__, words))
 
     def encode_all(self, bodies: list[str]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
@@ -156,9 +167,9 @@ class ByteBpe:
             self.words.clear()
         cut = [self.stretch.split(body) for body in bodies]
         known = self.stretches
-        self._learn({stretch for stretches in cut for stretch in stretches if stretch not in known})
+        self._learn(set().union(*cut).difference(known))
         for stretches in cut:
-            yield b"".join([known[stretch] for stretch in stretches])
+            yield b"".join(map(known.__getitem__, stretches))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that little-endian 32-bit ids stand for."""
