@@ -105,8 +105,9 @@ def cohort_claims(spark, base_dir, output: str | None = None):
     # Rebalance lets adaptive execution size the files of each tenant and split those of a
     # tenant that holds a large share of claims; a claim travels once, with all its labels.
     tables = Tables(spark, base_dir)
-    labelled = C.labelled_claims(tables, tasks=C.sorting_tasks(tables))
-    claims = C.cohort_rows(labelled.hint("rebalance", "eg_nid"))
+    frequent = C.frequent_labels(tables)
+    labelled = C.labelled_claims(tables, tasks=C.sorting_tasks(tables), frequent=frequent)
+    claims = C.cohort_rows(labelled.hint("rebalance", "eg_nid"), frequent)
     claims.write.mode("overwrite").partitionBy("eg_nid", "dimension").parquet(
         output
     )
@@ -115,7 +116,7 @@ def cohort_claims(spark, base_dir, output: str | None = None):
 
 def _claims(spark, base_dir, dimensions=C.DIMENSIONS):
     tables = Tables(spark, base_dir)
-    return C.cohort_claims(tables, dimensions, C.sorting_tasks(tables, dimensions))
+    return C.cohort_claims(tables, dimensions, C.sorting_tasks(tables, dimensions), C.frequent_labels(tables, dimensions))
 
 
 def top_spending(spark, base_dir, reference_date=DEFAULT_REFERENCE_DATE, k: int = 3):

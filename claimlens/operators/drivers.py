@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.text import trim_unicode
-from claimlens.operators.cohorts import MISSING_LABEL, cohort_claims, sorting_tasks
+from claimlens.operators.cohorts import MISSING_LABEL, cohort_claims, frequent_labels, sorting_tasks
 from claimlens.operators.members import MEMBER, in_latest_period, tenant_table
 
 #: Cohort names that stand for no cohort.
@@ -32,7 +32,7 @@ class _MemberTables:
 
 def member_cohort_claims(tables: object) -> DataFrame:
     """The cohort claims of all dimensions with their member: ``eg_nid, person_id, dimension, cohort_name, claim_date, claim_amount``."""
-    claims = cohort_claims(_MemberTables(tables), tasks=sorting_tasks(tables))
+    claims = cohort_claims(_MemberTables(tables), tasks=sorting_tasks(tables), frequent=frequent_labels(tables))
     return claims.select("eg_nid.*", *COHORT, "claim_date", "claim_amount")
 
 

@@ -9,6 +9,7 @@ all put claim-sized work on one task or outside the JVM.
 import datetime as dt
 import os
 import re
+from types import SimpleNamespace
 
 import pytest
 
@@ -111,3 +112,19 @@ def test_copies_and_missing_labels_of_a_claim(spark):
     cost = spark.createDataFrame([tuple(r[n] for n in MEDICAL_COST.fieldNames()) for r in rows], MEDICAL_COST)
     found = member_cohorts(cost, ["facility"]).collect()
     assert sorted(r.cohort_name for r in found) == ["", "None", "None", "a:b"]
+
+
+def test_frequent_labels_travel_as_one_character(spark, monkeypatch):
+    """Made-up rows: the text of a frequent label is not shuffled, and every label comes back as it was."""
+    blank = dict.fromkeys(MEDICAL_COST.fieldNames())
+    places = ["Office of a physician or another practitioner"] * 3 + ["a\nb", "a\\nb", "\\-", "a:b", "ā", "", "None", None]
+    rows = [blank | {"claim_line_id": f"L{i}", "claim_id": "C", "eg_nid": "T", "pos_desc": p} for i, p in enumerate(places)]
+    cost = spark.createDataFrame([tuple(r[n] for n in MEDICAL_COST.fieldNames()) for r in rows], MEDICAL_COST)
+    tables = SimpleNamespace(medical_cost=cost)
+    for most, short in ((1, 3), (cohorts.FREQUENT_LABELS, len(places) - 1)):
+        monkeypatch.setattr(cohorts, "FREQUENT_LABELS", most)
+        frequent = cohorts.frequent_labels(tables, ["facility"])
+        labelled = cohorts.labelled_claims(tables, ["facility"], frequent=frequent)
+        assert sum(len(r.labels) == 1 for r in labelled.collect()) == short
+        found = [r.cohort_name for r in cohorts.cohort_rows(labelled, frequent).collect()]
+        assert sorted(found) == sorted(p if p is not None else "None" for p in places)
